@@ -43,7 +43,7 @@ def decode_records(df: DataFrame, schema_json: str, value_col: str = "value",
     """
     fields = parse_record_schema(schema_json)
     keep = [c for c in df.columns if c != value_col] if keep is None else list(keep)
-    source = df.select(*keep, value_col)
+    source = df.select(*keep, *([] if value_col in keep else [value_col]))
     out_schema = T.StructType([source.schema[c] for c in keep]
                               + [T.StructField(record_col, record_struct(fields))])
     names = [f.name for f in fields]
@@ -123,7 +123,7 @@ def decode_with_registry(df: DataFrame, writers: dict[int, str], target_json: st
             if f.name not in names and not f.has_default:
                 raise ValueError(f"writer schema {sid} lacks {f.name!r} and the target has no default")
     keep = [c for c in df.columns if c != value_col] if keep is None else list(keep)
-    source = df.select(*keep, value_col)
+    source = df.select(*keep, *([] if value_col in keep else [value_col]))
     target_struct = record_struct(target)
     out_schema = T.StructType([source.schema[c] for c in keep]
                               + [T.StructField("schema_id", T.LongType())] + list(target_struct.fields))
