@@ -23,6 +23,29 @@ from ledgerline.sources.topic import Topic, publish, read_topic
 from ledgerline.streaming import aggregates
 
 
+SILVER_BY_EVENT_DATE_SQL = """
+SELECT *, (DATE '1970-01-01' + CAST(floor(epoch_us(event_timestamp) / 86400000000.0) AS INTEGER))
+         AS event_date
+FROM refined_transactions
+"""
+
+HOURLY_CURRENCY_VOLUME_SQL = """
+SELECT make_timestamptz(CAST(floor(epoch_us(event_timestamp) / 3600000000.0) AS BIGINT) * 3600000000)
+         AS window_start,
+       currency, sum(amount) AS total_volume, count(transaction_id) AS total_count
+FROM refined_transactions WHERE event_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+GOLD_CATALOG_REGISTER_SQL = """
+SELECT 'customer_spending_summary' AS table_name,
+       ['customer_id', 'total_spent', 'transaction_count', 'avg_transaction_value'] AS column_names,
+       (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM refined_transactions)) AS row_count
+UNION ALL
+SELECT 'currency_stats', ['currency', 'total_volume', 'total_count'],
+       (SELECT count(*) FROM (SELECT DISTINCT currency FROM refined_transactions))
+"""
+
+
 def silver_refine(spark: SparkSession, tables: str) -> DataFrame:
     """Refine the topic's messages into a new lake's silver table, then rerun idle."""
     lake = stages.Lake(scratch_dir(spark, "silver-refine"))

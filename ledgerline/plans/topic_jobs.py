@@ -84,6 +84,26 @@ def redelivery_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 # --------------------------------------------------------------- framing
 
+STRIP_HEADER_SQL = """
+SELECT topic, partition, "offset",
+       CASE WHEN value IS NOT NULL THEN unhex(substr(hex(value), 11)) END AS payload
+FROM topic_messages
+"""
+
+HEADER_SCHEMA_AUDIT_SQL = """
+WITH h AS (
+  SELECT CASE WHEN octet_length(value) >= 5
+              THEN ('0x' || substr(hex(value), 1, 2))::INTEGER END AS magic_byte,
+         CASE WHEN octet_length(value) >= 5
+              THEN CAST(('0x' || substr(hex(value), 3, 8))::UBIGINT AS BIGINT) END AS schema_id
+  FROM topic_messages)
+SELECT magic_byte, schema_id, count(*) AS messages,
+       coalesce(magic_byte = 0 AND schema_id IN (SELECT schema_id FROM schema_versions), false)
+         AS registered
+FROM h GROUP BY magic_byte, schema_id
+"""
+
+
 def strip_header_job(spark: SparkSession, tables: str) -> DataFrame:
     """Each message's payload: its value without the 5-byte header."""
     return load_messages(spark, tables).select(
