@@ -7,7 +7,8 @@ arrival, not the previous admission), so rows are hash-partitioned by key,
 sorted by (key, time, tie-break columns) within each partition, and folded in
 one streaming pass per partition by an Arrow kernel that keeps O(1) state: the
 current key and its last admission.  Rows are never gathered per key; a hot
-key streams through its task behind an external (spilling) sort.
+key streams through its task behind an external (spilling) sort, and its fold
+costs one binary search per admission.
 """
 
 from __future__ import annotations
@@ -72,7 +73,15 @@ _BLOCKED_BY = "_blocked_by"
 
 
 def _fold_kernel(key_idx: int, time_idx: int, ttl: int, names: list[str]):
-    """Arrow kernel folding sorted rows; carries (key, last admission) across batches."""
+    """Arrow kernel folding rows sorted by (key, time); state crosses batches.
+
+    Within a key's run of rows the admissions are found by jumping: from the
+    last admission ``a``, the next one is the first row at or after
+    ``a + ttl``, a binary search in the sorted times.  Python work is one step
+    per admission, not per row, so a key with millions of blocked repeats
+    costs only its admissions.  Keys seen once (most of them) never leave
+    NumPy.
+    """
 
     def kernel(batches):
         carry_key = None
@@ -84,24 +93,39 @@ def _fold_kernel(key_idx: int, time_idx: int, ttl: int, names: list[str]):
                 continue
             keys = batch.column(key_idx).to_numpy(zero_copy_only=False)
             times = batch.column(time_idx).to_numpy(zero_copy_only=False).astype(np.int64)
-            admitted = np.ones(n, dtype=bool)
-            blocked_by = np.zeros(n, dtype=np.int64)
             new_run = np.ones(n, dtype=bool)
             if n > 1:
                 new_run[1:] = keys[1:] != keys[:-1]
-            new_run[0] = not (have_carry and keys[0] == carry_key)
-            # The first row of a key is admitted; only repeats need the fold.
-            last = carry_last
-            for i in np.nonzero(~new_run)[0]:
-                if i > 0 and new_run[i - 1]:
-                    last = times[i - 1]
-                if times[i] - last >= ttl:
-                    last = times[i]
+            continues = have_carry and keys[0] == carry_key
+            new_run[0] = not continues
+            starts = np.nonzero(new_run)[0]
+            bounds = np.append(starts, n)
+            admitted = new_run.copy()  # a key's first row is admitted
+            last_of_run = times.copy()
+            # Runs with more than one row, plus a run continued from the last batch.
+            multi = np.nonzero(np.diff(bounds) > 1)[0]
+            runs = [(bounds[r], bounds[r + 1]) for r in multi]
+            if continues:
+                runs.insert(0, (0, bounds[0]))
+            for s, e in runs:
+                if s == 0 and continues:
+                    last, j = carry_last, 0
                 else:
-                    admitted[i] = False
-                    blocked_by[i] = last
+                    last, j = times[s], s + 1
+                while j < e:
+                    k = j + int(np.searchsorted(times[j:e], last + ttl, side="left"))
+                    if k >= e:
+                        break
+                    admitted[k] = True
+                    last = times[k]
+                    j = k + 1
+                last_of_run[e - 1] = last
+            # Each blocked row is blocked by the latest admission before it in its run;
+            # before the first admission of a continued run, that is the carried one.
+            idx = np.maximum.accumulate(np.where(admitted, np.arange(n), -1))
+            blocked_by = np.where(idx >= 0, times[np.maximum(idx, 0)], carry_last)
             carry_key = keys[n - 1]
-            carry_last = times[n - 1] if new_run[n - 1] else last
+            carry_last = int(last_of_run[n - 1])
             have_carry = True
             out = [batch.column(i) for i in range(batch.num_columns)]
             out.append(pa.array(admitted))
