@@ -136,7 +136,8 @@ def _fold_kernel(key_idx: int, time_idx: int, ttl: int, names: list[str]):
 
 
 def ttl_decisions(df: DataFrame, key: str, time_col: str, ttl_micros: int,
-                  tiebreak: list[str] | None = None) -> DataFrame:
+                  tiebreak: list[str] | None = None, hot_rows: int | None = 1_000_000,
+                  max_hot_keys: int = 10_000) -> DataFrame:
     """Every row with ``_admitted`` and, when blocked, ``_blocked_by`` (micros).
 
     Per key in (time, tie-break) order the first row is admitted, and a later
@@ -144,24 +145,44 @@ def ttl_decisions(df: DataFrame, key: str, time_col: str, ttl_micros: int,
     admitted row; exactly ``ttl`` admits.  Rows with a null key are always
     admitted.  ``tiebreak`` orders rows with equal key and time (nulls first);
     the first of such a tie wins and the rest are blocked.
+
+    Keys with at least ``hot_rows`` rows (at most rows / ``hot_rows`` of them,
+    found by one partially aggregated count) take the parallel chain path of
+    :mod:`ledgerline.operators.ttl_chains`; all other keys are folded in one
+    sorted pass.  ``hot_rows=None`` folds every key.
     """
     tiebreak = [c for c in (tiebreak if tiebreak is not None else df.columns)
                 if c not in (key, time_col)]
     t_us = "_t_us"
     keyed = df.where(F.col(key).isNotNull()).withColumn(t_us, F.unix_micros(time_col))
+    hot_keys = []
+    if hot_rows:
+        hot_keys = [r[0] for r in keyed.groupBy(key).count().where(F.col("count") >= hot_rows)
+                    .select(key).limit(max_hot_keys + 1).collect()]
+        if len(hot_keys) > max_hot_keys:
+            raise ValueError(f"more than {max_hot_keys} keys hold {hot_rows} rows or more; "
+                             "raise hot_rows")
+    cold = keyed.where(~F.col(key).isin(hot_keys)) if hot_keys else keyed
+    folded = _sorted_fold(cold, key, t_us, ttl_micros, tiebreak)
+    if hot_keys:
+        from ledgerline.operators.ttl_chains import hot_key_decisions
+        hot = hot_key_decisions(keyed.where(F.col(key).isin(hot_keys)), key, ttl_micros, tiebreak)
+        folded = folded.unionByName(hot.select(*folded.columns))
+    null_keys = (df.where(F.col(key).isNull())
+                 .withColumn(_ADMITTED, F.lit(True))
+                 .withColumn(_BLOCKED_BY, F.lit(None).cast("long")))
+    return folded.drop(t_us).unionByName(null_keys)
+
+
+def _sorted_fold(keyed: DataFrame, key: str, t_us: str, ttl_micros: int, tiebreak: list[str]) -> DataFrame:
     names = keyed.columns
     out_schema = T.StructType(list(keyed.schema.fields) + [
         T.StructField(_ADMITTED, T.BooleanType()), T.StructField(_BLOCKED_BY, T.LongType())])
     ordered = (keyed.repartition(key)
                .sortWithinPartitions(F.col(key).asc(), F.col(t_us).asc(),
                                      *[F.col(c).asc_nulls_first() for c in tiebreak]))
-    folded = ordered.mapInArrow(
-        _fold_kernel(names.index(key), names.index(t_us), ttl_micros, names), out_schema
-    ).drop(t_us)
-    null_keys = (df.where(F.col(key).isNull())
-                 .withColumn(_ADMITTED, F.lit(True))
-                 .withColumn(_BLOCKED_BY, F.lit(None).cast("long")))
-    return folded.unionByName(null_keys)
+    return ordered.mapInArrow(
+        _fold_kernel(names.index(key), names.index(t_us), ttl_micros, names), out_schema)
 
 
 def dedup_ttl(df: DataFrame, key: str, time_col: str, ttl_seconds: int = 3600,

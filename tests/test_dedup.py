@@ -130,3 +130,24 @@ def test_exact_repeats(spark):
     rows = [(1, float("nan")), (1, float("nan")), (None, None), (None, None), (1, 2.0)]
     df = spark.createDataFrame(rows, "a int, b double")
     assert dedup.drop_exact_repeats(df).count() == 3
+
+
+def test_hot_key_chain_path_matches_the_sorted_fold(spark):
+    rng = random.Random(19)
+    rows = []
+    for i in range(2500):
+        k = "hot" if i % 3 == 0 else ("warm" if i % 7 == 0 else f"k{rng.randint(0, 200)}")
+        rows.append((k, rng.randint(0, 30_000), rng.choice([None, 1.0, 2.0])))
+    rows += [("hot", 500, 1.0)] * 4 + [("hot", 20_000, None)] * 3  # exact repeats of one instant
+    df = spark.createDataFrame([(k, _at(s), v) for k, s, v in rows], DDL)
+    ttl = 3600 * 1_000_000
+    fast = dedup.ttl_decisions(df, "k", "t", ttl, hot_rows=300)
+    slow = dedup.ttl_decisions(df, "k", "t", ttl, hot_rows=None)
+
+    def summary(d):
+        return sorted(((r.k, _secs(r.t), r.v, r["_admitted"], r["_blocked_by"]) for r in d.collect()),
+                      key=lambda x: (_key(x[:3]), x[3], x[4] or 0))
+
+    assert summary(fast) == summary(slow)
+    admitted = sorted(((r.k, _secs(r.t), r.v) for r in fast.where("_admitted").collect()), key=_key)
+    assert admitted == sorted(brute_force(rows, 3600), key=_key)
