@@ -134,3 +134,40 @@ def lateness_profile(decoded: DataFrame, message_time: str = "timestamp",
         bucket((lag >= 3_600_000_000) & (lag < 86_400_000_000)).alias("lag_1h_1d"),
         bucket(lag >= 86_400_000_000).alias("lag_over_1d"),
     )
+
+
+def currency_variants(silver: DataFrame) -> DataFrame:
+    """Raw currency texts grouped under their trimmed, upper-cased code.
+
+    Shows how one code is spelled in the data ('USD', 'usd', ' USD') and flags
+    texts with non-ASCII characters, such as look-alike letters, which no
+    normalisation maps back.  Null currencies are left out.
+    """
+    code = F.upper(F.trim(F.col("currency")))
+    return (silver.where(F.col("currency").isNotNull())
+            .groupBy(code.alias("normalized"), F.col("currency").alias("raw"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("non_ascii", F.col("raw").rlike("[^\\x00-\\x7F]")))
+
+
+def amount_anomalies(silver: DataFrame) -> DataFrame:
+    """Per currency text: rows and counts of suspicious amounts.
+
+    Missing, NaN, negative, zero, more than two decimals, and at least
+    1,000,000 in magnitude.  Every count is a conditional count in one pass.
+    """
+    a = F.col("amount")
+    finite = a.isNotNull() & ~F.isnan(a)
+
+    def count_if(cond):
+        return F.count(F.when(cond, 1))
+
+    return silver.groupBy("currency").agg(
+        F.count(F.lit(1)).alias("rows"),
+        count_if(a.isNull()).alias("missing"),
+        count_if(F.isnan(a)).alias("nan"),
+        count_if(finite & (a < 0)).alias("negative"),
+        count_if(finite & (a == 0)).alias("zero"),
+        count_if(finite & (F.abs(a) < 1e15) & (F.round(a, 2) != a)).alias("over_two_decimals"),
+        count_if(finite & (F.abs(a) >= 1_000_000)).alias("huge"),
+    )

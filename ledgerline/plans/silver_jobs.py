@@ -273,6 +273,35 @@ def silver_validate_records(spark: SparkSession, tables: str) -> DataFrame:
     return profiles.validate_silver(load_silver(spark, tables))
 
 
+CURRENCY_CODE_VARIANTS_SQL = """
+SELECT upper(trim(currency)) AS normalized, currency AS raw, count(*) AS rows,
+       regexp_matches(currency, '[^\\x00-\\x7F]') AS non_ascii
+FROM refined_transactions WHERE currency IS NOT NULL GROUP BY currency
+"""
+
+AMOUNT_ANOMALY_REPORT_SQL = """
+SELECT currency, count(*) AS rows,
+       count(*) FILTER (WHERE amount IS NULL) AS missing,
+       count(*) FILTER (WHERE isnan(amount)) AS nan,
+       count(*) FILTER (WHERE NOT isnan(amount) AND amount < 0) AS negative,
+       count(*) FILTER (WHERE NOT isnan(amount) AND amount = 0) AS zero,
+       count(*) FILTER (WHERE NOT isnan(amount) AND abs(amount) < 1e15
+                        AND round(amount, 2) <> amount) AS over_two_decimals,
+       count(*) FILTER (WHERE NOT isnan(amount) AND abs(amount) >= 1000000) AS huge
+FROM refined_transactions GROUP BY currency
+"""
+
+
+def currency_code_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """How each currency code is spelled across silver rows."""
+    return profiles.currency_variants(load_silver(spark, tables))
+
+
+def amount_anomaly_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Suspicious amounts per currency: missing, NaN, negative, zero, odd scale, huge."""
+    return profiles.amount_anomalies(load_silver(spark, tables))
+
+
 # ------------------------------------------------------ sketches and ranks
 
 AMOUNT_PERCENTILES_EXACT_SQL = """
