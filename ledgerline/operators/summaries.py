@@ -35,6 +35,33 @@ def stats_by_currency(silver: DataFrame) -> DataFrame:
     )
 
 
+def gold_summaries(silver: DataFrame) -> DataFrame:
+    """Both gold summaries from one scan of silver.
+
+    A grouping-sets aggregation computes the per-customer and per-currency
+    groups in a single pass (each row is expanded into its two groups before
+    the partial aggregation), so a large silver table is read once instead of
+    twice.  The two results are split by ``grouping_id``.
+    """
+    both = silver.groupingSets([["customer_id"], ["currency"]], "customer_id", "currency").agg(
+        F.sum("amount").alias("_total"),
+        F.count("transaction_id").alias("_count"),
+        F.avg("amount").alias("_avg"),
+        F.grouping_id().alias("_set"),
+    )
+    return both
+
+
+def split_gold_summaries(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The customer and currency summaries out of :func:`gold_summaries`."""
+    customer = both.where(F.col("_set") == 1).select(
+        "customer_id", F.col("_total").alias("total_spent"),
+        F.col("_count").alias("transaction_count"), F.col("_avg").alias("avg_transaction_value"))
+    currency = both.where(F.col("_set") == 2).select(
+        "currency", F.col("_total").alias("total_volume"), F.col("_count").alias("total_count"))
+    return customer, currency
+
+
 def spending_by_customer_exact(silver: DataFrame, scale: int = 2) -> DataFrame:
     """Customer summary with amounts summed as exact decimal money.
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import records, summaries
 from ledgerline.schemas import ENVELOPE, SILVER, parse_record_schema
+from ledgerline.session import checkpoint_root
 from ledgerline.sources import catalog
 from ledgerline.sources.tables import (
     COMMITS,
@@ -175,10 +176,16 @@ def read_silver(spark: SparkSession, lake: Lake, streaming: bool = False) -> Dat
 def refresh_gold(silver: DataFrame, lake: Lake, fmt: str = "parquet") -> tuple[str, str]:
     """Recompute both gold summaries over all silver rows and replace them.
 
-    The two tables are committed separately, customer summary first.
+    Silver is scanned once: both summaries come from one grouping-sets
+    aggregation, checkpointed (it is small: one row per customer and per
+    currency) and then split.  The two tables are committed separately,
+    customer summary first.
     """
-    customer = replace_table(summaries.spending_by_customer(silver), lake.gold_customer, fmt)
-    currency = replace_table(summaries.stats_by_currency(silver), lake.gold_currency, fmt)
+    checkpoint_root(silver.sparkSession)
+    both = summaries.gold_summaries(silver).checkpoint(eager=True)
+    customer_df, currency_df = summaries.split_gold_summaries(both)
+    customer = replace_table(customer_df, lake.gold_customer, fmt)
+    currency = replace_table(currency_df, lake.gold_currency, fmt)
     return customer, currency
 
 

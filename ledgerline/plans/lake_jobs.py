@@ -108,7 +108,9 @@ def silver_by_event_date(spark: SparkSession, tables: str) -> DataFrame:
     """Silver written partitioned by UTC event date, read back."""
     path = f"{scratch_dir(spark, 'silver-by-date')}/silver"
     silver = load_silver(spark, tables).withColumn("event_date", utc_date("event_timestamp"))
-    silver.repartition("event_date").write.partitionBy("event_date").parquet(path)
+    # Rebalance (not repartition) so adaptive execution splits a date holding
+    # many rows into several files instead of one task.
+    silver.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
     return spark.read.parquet(path).select(*SILVER.fieldNames(), "event_date")
 
 
