@@ -18,7 +18,6 @@ from ledgerline.functions.columns import epoch_to_timestamp, strip_header
 from ledgerline.operators import codec
 from ledgerline.schemas import (
     SILVER_COLUMNS,
-    TRANSACTION_FIELDS,
     AvroField,
     parse_record_schema,
     record_struct,
@@ -173,11 +172,6 @@ def _scatter(base: pa.Array, rows: np.ndarray, piece: pa.Array, n: int) -> pa.Ar
     return combined.take(pa.array(order))
 
 
-def transaction_columns(df: DataFrame) -> DataFrame:
-    """The five wire fields in schema order."""
-    return df.select(*TRANSACTION_FIELDS)
-
-
 def load_schema(spark, registry: DataFrame, version: int | None = None, schema_id: int | None = None) -> str:
     """Fetch one schema's JSON from the registry table, failing when absent.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import strip_header
 from ledgerline.operators import dedup, profiles, records, summaries
-from ledgerline.schemas import DEFAULT_TOPIC, SILVER_COLUMNS, TRANSACTION_SCHEMA_JSON
+from ledgerline.schemas import DEFAULT_TOPIC, TRANSACTION_SCHEMA_JSON
 from ledgerline.sources.tables import read_table, table_file
 from ledgerline.sources.topic import Topic, read_topic as read_topic_source
 
@@ -204,6 +204,3 @@ def stage_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
                           & (F.col("customer_total") == F.col("counted_ids"))
                           & (F.col("currency_total") == F.col("counted_ids")))
 
-
-def silver_columns(df: DataFrame) -> DataFrame:
-    return df.select(*SILVER_COLUMNS)
