@@ -35,7 +35,7 @@ def _varint(buf, pos):
 
 
 def py_decode(value, fields):
-    """Reference decoder: the record after the 5-byte header, or None."""
+    """Independent per-byte decoder: the record after the 5-byte header, or None."""
     if value is None:
         return None
     buf, pos, out = bytes(value), 5, []
@@ -118,7 +118,7 @@ def registry(sf_small):
     return {r["schema_id"]: r["schema_json"] for r in rows}, {r["version"]: r["schema_json"] for r in rows}
 
 
-def test_decode_records_matches_reference_decoder(spark, sf_small, messages, registry):
+def test_decode_records_matches_plain_decoder(spark, sf_small, messages, registry):
     v1 = _fields(registry[1][1])
     got = {(r.partition, r.offset): (tuple(r.record) if r.record else None)
            for r in topic_jobs.decode_records_job(spark, sf_small).collect()}
@@ -127,7 +127,7 @@ def test_decode_records_matches_reference_decoder(spark, sf_small, messages, reg
         assert _same(got[(m["partition"], m["offset"])], py_decode(m["value"], v1)), m["offset"]
 
 
-def test_writer_schema_decoding_matches_reference(spark, sf_small, messages, registry):
+def test_writer_schema_decoding_matches_plain_decoder(spark, sf_small, messages, registry):
     by_id, by_version = registry
     target = _fields(by_version[3])
     got = {(r.partition, r.offset): tuple(r)[3:] for r in
