@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import MICROS_PER_DAY, add_nullable, floor_div
+from ledgerline.sources.tables import materialize
 
 _BUCKET = "_bucket"
 
@@ -56,36 +57,47 @@ def sessions(df: DataFrame, gap_micros: int, key: str = "customer_id",
     after the previous one.  One row per session: its first and last time, its
     rows and the sum of its amounts (null if none, NaN if any NaN).  Late rows
     simply join the session their time falls in.
+
+    The rows are read once: within each (key, bucket) a window marks session
+    starts and the rows are reduced to partial sessions, one per start plus
+    one for rows continuing a session from an earlier bucket.  Only these
+    partials, never the rows, are stitched across buckets.
     """
     rows = _with_bucket(df.where(F.col(key).isNotNull() & F.col(ts_col).isNotNull())
                         .select(key, ts_col, amount_col), ts_col, bucket_micros)
     rows = rows.withColumn("_t", F.unix_micros(ts_col))
 
-    # Last time of the previous non-empty bucket, per key and bucket.
+    # Last time of the previous non-empty bucket, from a per-bucket summary.
     by_bucket = Window.partitionBy(key).orderBy(_BUCKET)
     edges = (rows.groupBy(key, _BUCKET).agg(F.max("_t").alias("_last"))
              .withColumn("_prev_last", F.lag("_last").over(by_bucket))
              .select(key, _BUCKET, "_prev_last"))
 
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy("_t")
+    # A range frame: rows with equal times share a session whatever their tie order.
+    so_far = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     flagged = (rows.join(edges, [key, _BUCKET])
                .withColumn("_prev", F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_last")))
                .withColumn("_start", F.when(F.col("_prev").isNull()
                                             | (F.col("_t") - F.col("_prev") > gap_micros),
-                                            F.col("_t"))))
-
-    # Latest session start in earlier buckets, for rows before the bucket's first start.
+                                            F.col("_t")))
+               .withColumn("_local", F.max("_start").over(so_far)))
+    # Partials are read twice below; writing them once to the checkpoint folder
+    # keeps the rows from being scanned and windowed a second time.
+    partials = materialize(flagged.groupBy(key, _BUCKET, "_local").agg(
+        F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last"),
+        F.count(F.lit(1)).alias("_events"), F.sum(amount_col).alias("_total")), "session-partials")
+
+    # Rows before a bucket's first start continue the latest earlier session.
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (flagged.groupBy(key, _BUCKET).agg(F.max("_start").alias("_last_start"))
+    carried = (partials.groupBy(key, _BUCKET).agg(F.max("_local").alias("_last_start"))
                .withColumn("_carry", F.last("_last_start", ignorenulls=True).over(earlier))
                .select(key, _BUCKET, "_carry"))
-    # A range frame: rows with equal times share a session whatever their tie order.
-    so_far = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    labelled = (flagged.join(carried, [key, _BUCKET])
-                .withColumn("_session", F.coalesce(F.max("_start").over(so_far), F.col("_carry"))))
+    labelled = (partials.join(carried, [key, _BUCKET])
+                .withColumn("_session", F.coalesce(F.col("_local"), F.col("_carry"))))
     return (labelled.groupBy(key, "_session").agg(
-                F.min(ts_col).alias("session_start"),
-                F.max(ts_col).alias("session_end"),
-                F.count(F.lit(1)).alias("events"),
-                F.sum(amount_col).alias("total_amount"))
+                F.min("_first").alias("session_start"),
+                F.max("_last").alias("session_end"),
+                F.sum("_events").cast("long").alias("events"),
+                F.sum("_total").alias("total_amount"))
             .drop("_session"))

@@ -27,12 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import records, summaries
 from ledgerline.schemas import ENVELOPE, SILVER, parse_record_schema
-from ledgerline.session import checkpoint_root
 from ledgerline.sources import catalog
 from ledgerline.sources.tables import (
     COMMITS,
     _fs,
     committed_versions,
+    materialize,
     path_exists,
     read_table,
     replace_table,
@@ -177,12 +177,11 @@ def refresh_gold(silver: DataFrame, lake: Lake, fmt: str = "parquet") -> tuple[s
     """Recompute both gold summaries over all silver rows and replace them.
 
     Silver is scanned once: both summaries come from one grouping-sets
-    aggregation, checkpointed (it is small: one row per customer and per
-    currency) and then split.  The two tables are committed separately,
+    aggregation, written once to the checkpoint folder (it is small: one row
+    per customer and per currency) and then split.  The two tables are committed separately,
     customer summary first.
     """
-    checkpoint_root(silver.sparkSession)
-    both = summaries.gold_summaries(silver).checkpoint(eager=True)
+    both = materialize(summaries.gold_summaries(silver), "gold-summaries")
     customer_df, currency_df = summaries.split_gold_summaries(both)
     customer = replace_table(customer_df, lake.gold_customer, fmt)
     currency = replace_table(currency_df, lake.gold_currency, fmt)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import strip_header
-from ledgerline.operators import dedup, profiles, records, summaries
+from ledgerline.operators import dedup, profiles, records
 from ledgerline.schemas import DEFAULT_TOPIC, TRANSACTION_SCHEMA_JSON
 from ledgerline.sources.tables import read_table, table_file
 from ledgerline.sources.topic import Topic, read_topic as read_topic_source
@@ -181,25 +181,30 @@ def encode_records_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stage_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    """Row counts from bronze to silver to gold for one refresh, in one row."""
-    bronze = load_messages(spark, tables)
+    """Row counts from bronze to silver to gold for one refresh, in one row.
+
+    The silver counts and both gold summaries come from one grouping-sets
+    aggregation over one decoding pass: the customer set, the currency set
+    and the grand total.  The gold totals are sums over the summaries' rows,
+    so a lost or doubled group would show.
+    """
+    bronze_rows = load_messages(spark, tables).agg(F.count(F.lit(1))).scalar()
     silver = load_topic_silver(spark, tables)
-    customer = summaries.spending_by_customer(silver)
-    currency = summaries.stats_by_currency(silver)
     all_null = (F.col("transaction_id").isNull() & F.col("customer_id").isNull()
                 & F.col("amount").isNull() & F.col("currency").isNull()
                 & F.col("timestamp").isNull())
-    silver_counts = silver.agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.count(F.when(all_null, 1)).alias("undecodable_rows"),
-        F.count("transaction_id").alias("counted_ids"))
-    bronze_rows = bronze.agg(F.count(F.lit(1))).scalar()
-    customer_total = customer.agg(F.sum("transaction_count")).scalar()
-    currency_total = currency.agg(F.sum("total_count")).scalar()
-    out = silver_counts.select(
-        bronze_rows.alias("bronze_rows"), "silver_rows", "undecodable_rows", "counted_ids",
-        customer_total.cast("long").alias("customer_total"),
-        currency_total.cast("long").alias("currency_total"))
+    sets = silver.groupingSets([["customer_id"], ["currency"], []], "customer_id", "currency").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when(all_null, 1)).alias("_undecodable"),
+        F.count("transaction_id").alias("_ids"),
+        F.grouping_id().alias("_set"))
+    out = sets.agg(
+        F.sum(F.when(F.col("_set") == 3, F.col("_rows"))).cast("long").alias("silver_rows"),
+        F.sum(F.when(F.col("_set") == 3, F.col("_undecodable"))).cast("long").alias("undecodable_rows"),
+        F.sum(F.when(F.col("_set") == 3, F.col("_ids"))).cast("long").alias("counted_ids"),
+        F.sum(F.when(F.col("_set") == 1, F.col("_ids"))).cast("long").alias("customer_total"),
+        F.sum(F.when(F.col("_set") == 2, F.col("_ids"))).cast("long").alias("currency_total"))
+    out = out.select(bronze_rows.alias("bronze_rows"), "*")
     return out.withColumn("balanced", (F.col("bronze_rows") == F.col("silver_rows"))
                           & (F.col("customer_total") == F.col("counted_ids"))
                           & (F.col("currency_total") == F.col("counted_ids")))

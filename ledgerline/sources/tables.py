@@ -72,6 +72,22 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the plan) and lets a result that is read several times be
+    computed once.  Unlike ``DataFrame.checkpoint``, which computes its input
+    twice, this runs a single write job.
+    """
+    from ledgerline.session import checkpoint_root
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/materialized/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet", portable: bool = True) -> str:
     """Replace a table's rows and schema; return the location now current.
 
