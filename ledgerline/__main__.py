@@ -6,6 +6,8 @@ Examples::
         --bootstrap-servers broker:9092 --schema transaction.avsc
     python -m ledgerline silver --lake /data/lake --schema transaction.avsc --rebuild
     python -m ledgerline gold --lake /data/lake --register
+    python -m ledgerline produce --offers /data/offers --work /data/producer \
+        --topic-path /data/topic --schema transaction.avsc
     python -m ledgerline job silver_jobs.customer_spending --tables /data/tables --out /data/out
 
 Every stage resumes from its checkpoint, so a failed or interrupted run is
@@ -47,6 +49,14 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--schema", help="reader schema (.avsc)")
         p.add_argument("--rebuild", action="store_true", help="silver: re-derive from all of bronze")
         p.add_argument("--register", action="store_true", help="gold: register tables in the catalog")
+    produce = sub.add_parser("produce")
+    produce.add_argument("--offers", required=True, help="folder that offered records arrive in (Parquet)")
+    produce.add_argument("--work", required=True, help="producer state, quarantine and report folder")
+    produce.add_argument("--topic", default=DEFAULT_TOPIC)
+    produce.add_argument("--topic-path", help="folder of envelope files standing in for the topic")
+    produce.add_argument("--bootstrap-servers", help="Kafka brokers, when the topic is on Kafka")
+    produce.add_argument("--schema", help="writer schema (.avsc)")
+    produce.add_argument("--schema-id", type=int, default=1)
     job = sub.add_parser("job")
     job.add_argument("name", help="module.function under ledgerline.plans, e.g. silver_jobs.currency_stats")
     job.add_argument("--tables", required=True, help="folder holding the input tables")
@@ -54,6 +64,12 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session()
+    if args.command == "produce":
+        from ledgerline.schemas import OFFER
+        from ledgerline.streaming.producer import run_producer
+        offers = spark.readStream.schema(OFFER).parquet(args.offers)
+        run_producer(offers, _topic(args), args.work, _schema(args), args.schema_id)
+        return
     if args.command == "job":
         module, func = args.name.rsplit(".", 1)
         fn = getattr(importlib.import_module(f"ledgerline.plans.{module}"), func)

@@ -59,13 +59,16 @@ def read_topic(spark: SparkSession, topic: Topic, streaming: bool = False,
     return reader.parquet(topic.path).where(F.col("topic") == topic.name).select(*ENVELOPE_COLUMNS)
 
 
-def publish(values: DataFrame, topic: Topic, partitions: int = 12) -> None:
+def publish(values: DataFrame, topic: Topic, partitions: int = 12, batch_id: int | None = None) -> None:
     """Append keyless messages (column ``value``) to a topic.
 
     A failed write fails the call; nothing is only logged.  On Kafka the
-    producer runs with ``acks=all`` and idempotence on.  In a folder topic each
-    Spark partition's rows go to one topic partition and get increasing
-    offsets after the topic's current end, so offsets grow with arrival.
+    producer runs with ``acks=all`` and idempotence on (Spark's Kafka sink is
+    still at-least-once when a task is retried).  In a folder topic each Spark
+    partition's rows go to one topic partition and get increasing offsets
+    after the topic's current end, so offsets grow with arrival.  With
+    ``batch_id`` (a stream's micro-batch) the messages land in that batch's
+    own sub-folder, which a retried batch replaces instead of appending twice.
     """
     if topic.bootstrap_servers:
         opts = {**_kafka_options(topic), "topic": topic.name, "kafka.acks": "all",
@@ -91,4 +94,8 @@ def publish(values: DataFrame, topic: Topic, partitions: int = 12) -> None:
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    out.write.mode("append").parquet(topic.path)
+    if batch_id is None:
+        out.write.mode("append").parquet(topic.path)
+    else:
+        (out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(topic.path))
