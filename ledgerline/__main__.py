@@ -6,7 +6,7 @@ Examples::
         --bootstrap-servers broker:9092 --schema transaction.avsc
     python -m ledgerline silver --lake /data/lake --schema transaction.avsc --rebuild
     python -m ledgerline gold --lake /data/lake --register
-    python -m ledgerline produce --offers /data/offers --work /data/producer \
+    python -m ledgerline produce --offers /data/offers --work /data/producer \\
         --topic-path /data/topic --schema transaction.avsc
     python -m ledgerline job silver_jobs.customer_spending --tables /data/tables --out /data/out
 
