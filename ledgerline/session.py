@@ -8,11 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings for the jobs in this package: adaptive execution re-plans shuffles
-# at runtime (coalescing small partitions and splitting skewed ones), and the
-# UTC session time zone makes any displayed timestamp unambiguous.  No setting
-# here changes a result; dates and hours are computed time-zone free.
+# at runtime (coalescing small partitions and splitting skewed ones); joins are
+# broadcast only when adaptive execution has measured the small side (the
+# planner's estimate alone never decides), or where an operator asks for it
+# on a table of fixed size; the UTC session time zone makes any displayed
+# timestamp unambiguous.  No setting here changes a result; dates and hours
+# are computed time-zone free.
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

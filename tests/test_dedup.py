@@ -151,3 +151,20 @@ def test_hot_key_chain_path_matches_the_sorted_fold(spark):
     assert summary(fast) == summary(slow)
     admitted = sorted(((r.k, _secs(r.t), r.v) for r in fast.where("_admitted").collect()), key=_key)
     assert admitted == sorted(brute_force(rows, 3600), key=_key)
+
+
+def test_micro_batch_stream_agrees_with_batch_on_ordered_input(spark, tmp_path):
+    from ledgerline.streaming.dedup_batches import dedup_ttl_to_table, read_admitted
+    rng = random.Random(23)
+    rows = sorted(((rng.choice(["a", "b", "c", None, "d"]), rng.randint(0, 20_000), float(rng.randint(0, 2)))
+                   for _ in range(400)), key=lambda r: r[1])
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    cuts = [0, 150, 151, 290, 400]  # three deliveries in time order, one of a single row
+    for lo, hi in zip(cuts, cuts[1:]):
+        spark.createDataFrame([(k, _at(s), v) for k, s, v in rows[lo:hi]], DDL) \
+            .coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(DDL).option("maxFilesPerTrigger", 1).parquet(src)
+        dedup_ttl_to_table(stream, "k", "t", out, ckpt, 3600, allowed_lateness_seconds=10 ** 6)
+    got = sorted(((r.k, _secs(r.t), r.v) for r in read_admitted(spark, out, ["k", "t", "v"]).collect()),
+                 key=_key)
+    assert got == _run(spark, rows)
