@@ -3,7 +3,8 @@
 The approximate operators use Spark's mergeable sketches (HyperLogLog++ and
 the Greenwald-Khanna quantile summary), so a hot group is summarised on each
 partition and only fixed-size sketches are shuffled.  The exact percentile
-pre-aggregates to one row per distinct amount before any group-wide step.
+pre-aggregates to one row per distinct amount and ranks those by range
+partitioning, never per group.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.columns import utc_date
+from ledgerline.sources.tables import materialize
 
 
 def approx_distinct_customers_daily(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -54,21 +56,32 @@ def exact_amount_percentiles(silver: DataFrame, percents: tuple[int, ...] = (50,
     """Nearest-rank percentiles of amount per currency.
 
     The p-th percentile is the smallest amount v with at least p% of the
-    group's amounts at or below v.  Amounts are first counted per (currency,
-    amount), so the per-currency cumulative step runs over distinct amounts,
-    not rows; the rank ``ceil(n * p / 100)`` is computed in integers.
+    group's amounts at or below v; the rank ``ceil(n * p / 100)`` is computed
+    in integers.  Amounts are first counted per (currency, amount).  Those
+    distinct amounts are then range-partitioned by (currency, amount) and
+    written once, so a hot currency spreads over many partitions; per
+    partition and currency the counts are summed into a small offsets table
+    (one row per partition a currency touches), and the cumulative count of
+    each amount is its partition's offset plus a running sum within that
+    partition.  No step holds a whole currency in one task.
     """
     hist = _valid_amounts(silver).groupBy("currency", "amount").agg(F.count(F.lit(1)).alias("c"))
-    upto = Window.partitionBy("currency").orderBy("amount") \
+    ranged = materialize(hist.repartitionByRange("currency", "amount")
+                         .withColumn("_pid", F.spark_partition_id()), "percentile-ranges")
+    parts = ranged.groupBy("currency", "_pid").agg(F.sum("c").alias("_pc"))
+    earlier = Window.partitionBy("currency").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (parts.withColumn("_off", F.coalesce(F.sum("_pc").over(earlier), F.lit(0)))
+               .withColumn("n", F.sum("_pc").over(Window.partitionBy("currency")))
+               .select("currency", "_pid", "_off", "n"))
+    within = Window.partitionBy("currency", "_pid").orderBy("amount") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("currency")
-    cum = (hist.withColumn("cum", F.sum("c").over(upto))
-           .withColumn("n", F.sum("c").over(whole)))
+    cum = (ranged.join(offsets, ["currency", "_pid"])
+           .withColumn("cum", F.col("_off") + F.sum("c").over(within)))
     aggs = []
     for p in percents:
         rank = F.expr(f"(n * {p} + 99) div 100")
         aggs.append(F.min(F.when(F.col("cum") >= rank, F.col("amount"))).alias(f"p{p}"))
-    return cum.groupBy("currency").agg(F.first("n").alias("n"), *aggs)
+    return cum.groupBy("currency").agg(F.max("n").cast("long").alias("n"), *aggs)
 
 
 def heavy_hitters(df: DataFrame, key: str, fraction: float = 0.01, counters: int = 2000) -> DataFrame:

@@ -133,3 +133,21 @@ def test_exact_percentiles_nearest_rank(spark, amounts, expected):
     df = spark.createDataFrame([("X", a) for a in amounts], "currency string, amount double")
     r = sketches.exact_amount_percentiles(df).first()
     assert (r.p50, r.p90, r.p99) == expected
+
+
+def test_exact_percentiles_match_brute_force_across_range_partitions(spark):
+    rng = random.Random(29)
+    rows = []
+    for _ in range(6000):  # one currency holds most rows; amounts repeat and vary in scale
+        cur = "USD" if rng.random() < 0.7 else rng.choice(["EUR", "TRY", " usd"])
+        a = rng.choice([round(rng.uniform(-50, 5000), 2), float(rng.randint(1, 30)), rng.uniform(0, 1e9)])
+        rows.append((cur, a))
+    rows += [("EUR", float("nan")), ("EUR", None), (None, 5.0)]
+    df = spark.createDataFrame(rows, "currency string, amount double")
+    got = {r.currency: (r.n, r.p50, r.p90, r.p99) for r in sketches.exact_amount_percentiles(df).collect()}
+    expected = {}
+    for cur in {c for c, _ in rows if c is not None}:
+        vals = sorted(a for c, a in rows if c == cur and a is not None and not math.isnan(a))
+        n = len(vals)
+        expected[cur] = (n,) + tuple(vals[(n * p + 99) // 100 - 1] for p in (50, 90, 99))
+    assert got == expected
