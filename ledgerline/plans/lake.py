@@ -75,16 +75,23 @@ class Lake:
 # ---------------------------------------------------------------- bronze
 
 def land_bronze(spark: SparkSession, topic: Topic, lake: Lake, max_batches: int | None = None,
-                max_files_per_trigger: int | None = None) -> None:
+                max_files_per_trigger: int | None = None,
+                max_offsets_per_trigger: int | None = None) -> None:
     """Append new topic messages to bronze, unchanged and unpartitioned."""
-    stream = read_topic(spark, topic, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    stream = read_topic(spark, topic, streaming=True, max_files_per_trigger=max_files_per_trigger,
+                        max_offsets_per_trigger=max_offsets_per_trigger)
     run_to_table(stream, lake.bronze, lake.checkpoint("bronze"), max_batches=max_batches)
 
 
-def read_bronze(spark: SparkSession, lake: Lake, streaming: bool = False) -> DataFrame:
+def read_bronze(spark: SparkSession, lake: Lake, streaming: bool = False,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Bronze rows; as a stream, only those appended since the reader's checkpoint."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(ENVELOPE).parquet(lake.bronze)
+    if not streaming:
+        return spark.read.schema(ENVELOPE).parquet(lake.bronze)
+    reader = spark.readStream.schema(ENVELOPE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(lake.bronze)
 
 
 # ---------------------------------------------------------------- silver
@@ -104,7 +111,7 @@ def silver_generation(spark: SparkSession, lake: Lake) -> str | None:
 
 
 def refine_silver(spark: SparkSession, lake: Lake, schema_json: str,
-                  max_batches: int | None = None) -> str:
+                  max_batches: int | None = None, max_files_per_trigger: int | None = None) -> str:
     """Decode new bronze rows and append them to the current silver generation.
 
     The reader schema is checked before anything is read; a missing or
@@ -115,7 +122,8 @@ def refine_silver(spark: SparkSession, lake: Lake, schema_json: str,
     fresh = generation is None
     if fresh:
         generation = _new_generation()
-    stream = records.refine(read_bronze(spark, lake, streaming=True), schema_json)
+    stream = records.refine(read_bronze(spark, lake, streaming=True,
+                                        max_files_per_trigger=max_files_per_trigger), schema_json)
     run_to_table(stream, f"{lake.silver_root}/{generation}/{STREAMED}",
                  lake.checkpoint(f"silver/{generation}"), max_batches=max_batches)
     if fresh:
@@ -123,7 +131,8 @@ def refine_silver(spark: SparkSession, lake: Lake, schema_json: str,
     return generation
 
 
-def rebuild_silver(spark: SparkSession, lake: Lake, schema_json: str) -> str:
+def rebuild_silver(spark: SparkSession, lake: Lake, schema_json: str,
+                   max_files_per_trigger: int | None = None) -> str:
     """Re-derive all of silver from all of bronze into a new generation.
 
     Readers keep seeing the previous generation until the new one is complete
@@ -132,7 +141,8 @@ def rebuild_silver(spark: SparkSession, lake: Lake, schema_json: str) -> str:
     """
     parse_record_schema(schema_json)
     generation = _new_generation()
-    stream = records.refine(read_bronze(spark, lake, streaming=True), schema_json)
+    stream = records.refine(read_bronze(spark, lake, streaming=True,
+                                        max_files_per_trigger=max_files_per_trigger), schema_json)
     run_to_table(stream, f"{lake.silver_root}/{generation}/{STREAMED}",
                  lake.checkpoint(f"silver/{generation}"))
     _commit_generation(spark, lake, generation)

@@ -38,15 +38,20 @@ def _kafka_options(topic: Topic) -> dict:
 
 
 def read_topic(spark: SparkSession, topic: Topic, streaming: bool = False,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None,
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Envelope rows of one topic, from its earliest offset.
 
     Nothing is decoded, filtered (other than by topic name) or deduplicated;
-    null keys and null or malformed values are kept.
+    null keys and null or malformed values are kept.  As a stream, the
+    ``max_*_per_trigger`` limits bound each micro-batch, so a long backlog is
+    worked off in batches of a size the executors can hold.
     """
     if topic.bootstrap_servers:
         reader = spark.readStream if streaming else spark.read
         opts = {**_kafka_options(topic), "subscribe": topic.name, "startingOffsets": "earliest"}
+        if streaming and max_offsets_per_trigger:
+            opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
         return reader.format("kafka").options(**opts).load().select(*ENVELOPE_COLUMNS)
     if streaming:
         reader = spark.readStream.schema(ENVELOPE)
