@@ -80,6 +80,21 @@ def refine(df: DataFrame, schema_json: str, value_col: str = "value", unit: str
     return with_event_time(flatten_record(decoded), "timestamp", unit).select(*SILVER_COLUMNS)
 
 
+def quarantine_reasons(messages: DataFrame, schema_json: str) -> DataFrame:
+    """Messages that cannot become silver rows, with the reason.
+
+    'null_value' when the value is null, 'too_short' when it has 5 bytes or
+    fewer, 'undecodable' when the payload fails to decode with the reader
+    schema.  Every other message decodes; quarantined plus decodable is all.
+    """
+    decoded = decode_records(messages, schema_json, keep=["topic", "partition", "offset", "value"])
+    reason = (F.when(F.col("value").isNull(), "null_value")
+              .when(F.length("value") <= 5, "too_short")
+              .when(F.col("record").isNull(), "undecodable"))
+    return decoded.select("topic", "partition", "offset", "value", reason.alias("reason")) \
+        .where(F.col("reason").isNotNull())
+
+
 def encode_records(df: DataFrame, schema_json: str, schema_id: int,
                    out_col: str = "value") -> DataFrame:
     """Add the framed binary Avro encoding of each row's record fields.

@@ -7,6 +7,7 @@ Layout under one root (any Hadoop file system URI)::
                                    stream, ``adopted`` copied once from an
                                    existing table; a rebuild starts a new
                                    generation
+    quarantine/transactions        undecodable messages with a reason (stream)
     gold/customer_spending_summary replaced on each refresh (versioned)
     gold/currency_stats            replaced on each refresh (versioned)
     _checkpoints/<stage>           stream progress
@@ -60,6 +61,10 @@ class Lake:
     def silver_root(self) -> str:
         return f"{self.root}/silver/transactions"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine/transactions"
+
     @property
     def gold_customer(self) -> str:
         return f"{self.root}/gold/{CUSTOMER_TABLE}"
@@ -149,6 +154,18 @@ def rebuild_silver(spark: SparkSession, lake: Lake, schema_json: str,
     return generation
 
 
+def quarantine_undecodable(spark: SparkSession, lake: Lake, schema_json: str,
+                           max_batches: int | None = None) -> None:
+    """Append new bronze messages that cannot be decoded to the quarantine table.
+
+    A stream of its own over bronze, with its own checkpoint, so it lands
+    each undecodable message exactly once alongside the silver stream.
+    """
+    parse_record_schema(schema_json)
+    stream = records.quarantine_reasons(read_bronze(spark, lake, streaming=True), schema_json)
+    run_to_table(stream, lake.quarantine, lake.checkpoint("quarantine"), max_batches=max_batches)
+
+
 def adopt_silver(spark: SparkSession, lake: Lake, existing: DataFrame) -> str:
     """Start a lake's silver table from an existing silver table.
 
@@ -218,5 +235,6 @@ def refresh(spark: SparkSession, topic: Topic, lake: Lake, schema_json: str) ->
     """
     land_bronze(spark, topic, lake)
     refine_silver(spark, lake, schema_json)
+    quarantine_undecodable(spark, lake, schema_json)
     refresh_gold(read_silver(spark, lake), lake)
     return read_gold_customer(spark, lake)

@@ -148,20 +148,9 @@ def decode_with_writer_schema(spark: SparkSession, tables: str) -> DataFrame:
                                         keep=["topic", "partition", "offset"])
 
 
-def undecodable_messages(messages: DataFrame, schema_json: str) -> DataFrame:
-    """Messages that cannot become silver rows, with the reason."""
-    decoded = records.decode_records(messages, schema_json,
-                                     keep=["topic", "partition", "offset", "value"])
-    reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(F.length("value") <= 5, "too_short")
-              .when(F.col("record").isNull(), "undecodable"))
-    return decoded.select("topic", "partition", "offset", "value", reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
-
-
 def undecodable_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Topic messages routed to quarantine, with their reason."""
-    return undecodable_messages(load_messages(spark, tables), reader_schema(spark, tables))
+    return records.quarantine_reasons(load_messages(spark, tables), reader_schema(spark, tables))
 
 
 def message_lateness_profile(spark: SparkSession, tables: str) -> DataFrame:

@@ -100,3 +100,18 @@ def test_catalog_registration_is_replaced_not_duplicated(spark, tmp_path):
     summary = {r.table_name: (list(r.column_names), r.row_count)
                for r in catalog.registered_summary(spark, names).collect()}
     assert summary["currency_stats"] == (["currency", "total_volume", "total_count"], 1)
+
+
+def test_quarantine_stage_lands_each_undecodable_message_once(spark, tmp_path):
+    topic = Topic(path=str(tmp_path / "topic"))
+    lake = stages.Lake(str(tmp_path / "lake"))
+    _publish(spark, topic, 6)
+    # Made-up broken messages for the test: null, header only, cut short.
+    bad = spark.createDataFrame([(None,), (bytes.fromhex("0000000001"),), (bytes.fromhex("0000000001047431"),)],
+                                "value binary")
+    publish(bad, topic)
+    stages.land_bronze(spark, topic, lake)
+    stages.quarantine_undecodable(spark, lake, TRANSACTION_SCHEMA_JSON)
+    stages.quarantine_undecodable(spark, lake, TRANSACTION_SCHEMA_JSON)  # idle rerun
+    got = sorted(r.reason for r in spark.read.parquet(lake.quarantine).collect())
+    assert got == ["null_value", "too_short", "undecodable"]
