@@ -128,7 +128,9 @@ def heavy_hitters(df: DataFrame, key: str, fraction: float = 0.01, counters: int
              pa.array([0] * len(keys) + [rows], type=pa.int64())],
             names=[key, "_est", "_rows"])
 
-    partial = df.select(key).mapInArrow(summarise, out_schema)
+    # The summaries are small (at most counters + 1 rows per partition); writing
+    # them once lets the total and the merge read them without a second pass.
+    partial = materialize(df.select(key).mapInArrow(summarise, out_schema), "heavy-hitter-summaries")
     total = partial.agg(F.sum("_rows")).scalar()
     merged = (partial.where(F.col(key).isNotNull())
               .groupBy(key).agg(F.sum("_est").alias("_est")))
