@@ -254,3 +254,21 @@ def test_watermarked_windows_are_final_hourly_totals(spark, sf_small):
     assert final and set(final) <= set(full)
     for k, (v, n) in final.items():
         assert n == full[k][1]
+
+
+def test_date_partitioned_silver_prunes_to_one_date(spark, sf_small):
+    from pyspark.sql import functions as F
+    table = lake_jobs.silver_by_event_date(spark, sf_small)
+    some_date = table.where(F.col("event_date").isNotNull()).select("event_date").first()[0]
+    one_day = table.where(F.col("event_date") == F.lit(some_date))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = one_day._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "(event_date" in plan
+    silver = pq.read_table(os.path.join(sf_small, "refined_transactions.parquet")).to_pylist()
+    expected = sum(1 for r in silver if r["event_timestamp"] is not None
+                   and r["event_timestamp"].astimezone(__import__("datetime").timezone.utc).date() == some_date)
+    assert one_day.count() == expected
+    assert table.count() == len(silver)
