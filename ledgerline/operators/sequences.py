@@ -6,7 +6,11 @@ each customer's timeline into time buckets (a UTC day by default) and work in
 two levels: a window partitioned by (customer, bucket), which spreads a hot
 customer over as many tasks as it has active buckets, and a small per-bucket
 summary (one row per customer and bucket) that carries state from earlier
-buckets.  The results equal those of a single ordered pass per customer.
+buckets.  A (customer, day) holding at least ``hot_rows`` rows is cut into
+finer buckets (a minute by default); such pairs are found by one partially
+aggregated count and are at most rows / ``hot_rows`` many.  Buckets are
+identified by their start time, so coarse and fine buckets order together.
+The results equal those of a single ordered pass per customer.
 """
 
 from __future__ import annotations
@@ -18,15 +22,39 @@ from ledgerline.functions.columns import MICROS_PER_DAY, add_nullable, floor_div
 from ledgerline.sources.tables import materialize
 
 _BUCKET = "_bucket"
-
-
-def _with_bucket(df: DataFrame, ts_col: str, bucket_micros: int) -> DataFrame:
-    return df.withColumn(_BUCKET, floor_div(F.unix_micros(ts_col), bucket_micros))
+MICROS_PER_MINUTE = 60_000_000
+
+
+def _start_of(micros, width: int):
+    return floor_div(micros, width) * F.lit(width)
+
+
+def _with_bucket(df: DataFrame, key: str, ts_col: str, bucket_micros: int,
+                 fine_micros: int = MICROS_PER_MINUTE, hot_rows: int | None = 1_000_000,
+                 max_hot: int = 100_000) -> DataFrame:
+    """Add ``_bucket``: the start of the row's bucket, finer inside hot (key, bucket) pairs."""
+    micros = F.unix_micros(ts_col)
+    out = df.withColumn(_BUCKET, _start_of(micros, bucket_micros))
+    if not hot_rows:
+        return out
+    hot = (out.groupBy(key, _BUCKET).count().where(F.col("count") >= hot_rows)
+           .select(key, _BUCKET).limit(max_hot + 1).collect())
+    if len(hot) > max_hot:
+        raise ValueError(f"more than {max_hot} (key, bucket) pairs hold {hot_rows} rows; raise hot_rows")
+    if not hot:
+        return out
+    schema = out.select(key, _BUCKET).schema
+    marks = F.broadcast(df.sparkSession.createDataFrame(hot, schema).withColumn("_hot", F.lit(True)))
+    return (out.join(marks, [key, _BUCKET], "left")
+            .withColumn(_BUCKET, F.when(F.col("_hot"), _start_of(micros, fine_micros))
+                        .otherwise(F.col(_BUCKET)))
+            .drop("_hot"))
 
 
 def running_total(df: DataFrame, key: str = "customer_id", ts_col: str = "event_timestamp",
                   amount_col: str = "amount", out_col: str = "running_total",
-                  bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+                  bucket_micros: int = MICROS_PER_DAY, hot_rows: int | None = 1_000_000,
+                  fine_micros: int = MICROS_PER_MINUTE) -> DataFrame:
     """Add the running sum of ``amount_col`` per ``key`` in ``ts_col`` order.
 
     The sum covers every row of the key at or before this row's time, so rows
@@ -34,7 +62,7 @@ def running_total(df: DataFrame, key: str = "customer_id", ts_col: str = "event_
     and NaN from the first NaN on.  Rows with a null key or time are dropped.
     """
     rows = _with_bucket(df.where(F.col(key).isNotNull() & F.col(ts_col).isNotNull()),
-                        ts_col, bucket_micros)
+                        key, ts_col, bucket_micros, fine_micros, hot_rows)
     within = Window.partitionBy(key, _BUCKET).orderBy(ts_col) \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_in_bucket", F.sum(amount_col).over(within))
@@ -50,7 +78,8 @@ def running_total(df: DataFrame, key: str = "customer_id", ts_col: str = "event_
 
 def sessions(df: DataFrame, gap_micros: int, key: str = "customer_id",
              ts_col: str = "event_timestamp", amount_col: str = "amount",
-             bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+             bucket_micros: int = MICROS_PER_DAY, hot_rows: int | None = 1_000_000,
+             fine_micros: int = MICROS_PER_MINUTE) -> DataFrame:
     """Group each key's rows into sessions split by gaps longer than ``gap_micros``.
 
     A session is a maximal run of rows, in time order, each at most the gap
@@ -64,7 +93,8 @@ def sessions(df: DataFrame, gap_micros: int, key: str = "customer_id",
     partials, never the rows, are stitched across buckets.
     """
     rows = _with_bucket(df.where(F.col(key).isNotNull() & F.col(ts_col).isNotNull())
-                        .select(key, ts_col, amount_col), ts_col, bucket_micros)
+                        .select(key, ts_col, amount_col), key, ts_col, bucket_micros,
+                        fine_micros, hot_rows)
     rows = rows.withColumn("_t", F.unix_micros(ts_col))
 
     # Last time of the previous non-empty bucket, from a per-bucket summary.

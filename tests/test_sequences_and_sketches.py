@@ -43,11 +43,13 @@ def _add(a, b):
     return b if a is None else (a if b is None else a + b)
 
 
-def test_running_total_matches_brute_force(spark):
+@pytest.mark.parametrize("hot_rows", [None, 8])
+def test_running_total_matches_brute_force(spark, hot_rows):
     rows = _rows()
     df = spark.createDataFrame(rows, DDL)
     got = {r.transaction_id: r.running_total
-           for r in sequences.running_total(df, bucket_micros=6 * 3600 * 10 ** 6).collect()}
+           for r in sequences.running_total(df, bucket_micros=6 * 3600 * 10 ** 6, hot_rows=hot_rows,
+                                            fine_micros=20 * 60 * 10 ** 6).collect()}
     valid = [r for r in rows if r[0] is not None and r[1] is not None]
     assert len(got) == len(valid)
     for c, t, tid, _, _ in valid:
@@ -58,13 +60,14 @@ def test_running_total_matches_brute_force(spark):
         assert _nan_equal(got[tid], expected), tid
 
 
-def test_sessions_match_brute_force(spark):
+@pytest.mark.parametrize("hot_rows", [None, 5])
+def test_sessions_match_brute_force(spark, hot_rows):
     rows = _rows(seed=5)
     df = spark.createDataFrame(rows, DDL)
     gap = dt.timedelta(minutes=30)
     got = sorted((r.customer_id, r.session_start, r.session_end, r.events)
-                 for r in sequences.sessions(df, 30 * 60 * 10 ** 6,
-                                             bucket_micros=3 * 3600 * 10 ** 6).collect())
+                 for r in sequences.sessions(df, 30 * 60 * 10 ** 6, bucket_micros=3 * 3600 * 10 ** 6,
+                                             hot_rows=hot_rows, fine_micros=10 * 60 * 10 ** 6).collect())
     expected = []
     by_c = {}
     for r in rows:
@@ -82,6 +85,16 @@ def test_sessions_match_brute_force(spark):
     assert got == sorted(expected)
 
 
+def test_hot_buckets_are_split_finer(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame(_rows(), DDL).where("customer_id IS NOT NULL AND event_timestamp IS NOT NULL")
+    coarse, fine = 6 * 3600 * 10 ** 6, 20 * 60 * 10 ** 6
+    out = sequences._with_bucket(df, "customer_id", "event_timestamp", coarse, fine, hot_rows=8)
+    split = out.where(F.pmod(F.col("_bucket"), F.lit(coarse)) != 0)
+    assert split.count() > 0
+    assert split.where(F.col("customer_id") != 1).count() < split.count()
+
+
 def test_heavy_hitters_bounds(spark):
     rng = random.Random(11)
     keys = [1] * 3000 + [2] * 120 + [3] * 95 + [4] * 80 + [rng.randint(10, 5000) for _ in range(6705)]
