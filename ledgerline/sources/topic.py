@@ -64,7 +64,8 @@ def read_topic(spark: SparkSession, topic: Topic, streaming: bool = False,
     return reader.parquet(topic.path).where(F.col("topic") == topic.name).select(*ENVELOPE_COLUMNS)
 
 
-def publish(values: DataFrame, topic: Topic, partitions: int = 12, batch_id: int | None = None) -> None:
+def publish(values: DataFrame, topic: Topic, partitions: int = 12, batch_id: int | None = None,
+            base_offset: int | None = None) -> int | None:
     """Append keyless messages (column ``value``) to a topic.
 
     A failed write fails the call; nothing is only logged.  On Kafka the
@@ -74,6 +75,11 @@ def publish(values: DataFrame, topic: Topic, partitions: int = 12, batch_id: int
     after the topic's current end, so offsets grow with arrival.  With
     ``batch_id`` (a stream's micro-batch) the messages land in that batch's
     own sub-folder, which a retried batch replaces instead of appending twice.
+
+    Offsets start at ``base_offset`` when given; otherwise the topic's
+    current end is read once.  With ``batch_id``, returns the offset after
+    the batch's last message, to pass as the next batch's ``base_offset``
+    (offsets may have gaps; they only grow).
     """
     if topic.bootstrap_servers:
         opts = {**_kafka_options(topic), "topic": topic.name, "kafka.acks": "all",
@@ -82,14 +88,16 @@ def publish(values: DataFrame, topic: Topic, partitions: int = 12, batch_id: int
             .write.format("kafka").options(**opts).save()
         return
     spark = values.sparkSession
-    base = 0
-    try:
-        existing = spark.read.schema(ENVELOPE).parquet(topic.path)
-        last = existing.agg(F.max("offset")).first()[0]
-        base = 0 if last is None else last + 1
-    except Exception as exc:  # a new topic has no files yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    base = base_offset
+    if base is None:
+        base = 0
+        try:
+            existing = spark.read.schema(ENVELOPE).parquet(topic.path)
+            last = existing.agg(F.max("offset")).first()[0]
+            base = 0 if last is None else last + 1
+        except Exception as exc:  # a new topic has no files yet
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
     out = values.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value"),
@@ -101,6 +109,10 @@ def publish(values: DataFrame, topic: Topic, partitions: int = 12, batch_id: int
     )
     if batch_id is None:
         out.write.mode("append").parquet(topic.path)
-    else:
-        (out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(topic.path))
+        return None
+    (out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(topic.path))
+    # Only this batch's folder is read back, for its largest offset.
+    last = (spark.read.parquet(topic.path).where(F.col("batch_id") == batch_id)
+            .agg(F.max("offset")).first()[0])
+    return base if last is None else last + 1

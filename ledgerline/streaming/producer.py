@@ -32,7 +32,8 @@ def run_producer(offers: DataFrame, topic: Topic, work: str, schema_json: str, s
 
     ``work`` holds the checkpoint, the admission state, the quarantine
     (``quarantine``), the admitted offers (``admitted``) and the per-batch
-    report (``report``: offered, invalid, sent, duplicates_blocked).
+    report (``report``: offered, invalid, sent, duplicates_blocked and the
+    topic's next free offset).
     """
     carry = OFFER_COLUMNS[1:]
     order = [f"offer_{c}" for c in carry if c != "offered_at"]
@@ -50,7 +51,11 @@ def run_producer(offers: DataFrame, topic: Topic, work: str, schema_json: str, s
         write_batch(admitted, admitted_path, batch_id)
         sent = read_batch(spark, admitted_path, batch_id)
         messages = records.encode_records(sent.select(*TRANSACTION_FIELDS), schema_json, schema_id)
-        publish(messages.select("value"), topic, batch_id=batch_id)
+        # The next free offset travels in the report, so the topic is read at most once.
+        base = None
+        if batch_id > 0:
+            base = read_batch(spark, report, batch_id - 1).select("next_offset").first()[0]
+        next_offset = publish(messages.select("value"), topic, batch_id=batch_id, base_offset=base)
         state.save(spark, batch_id, prev,
                    sent.select(F.col("transaction_id").alias("key"), F.unix_micros(TIME).alias("last_us")),
                    new_max)
@@ -59,7 +64,8 @@ def run_producer(offers: DataFrame, topic: Topic, work: str, schema_json: str, s
                             F.count(F.when(F.col(conform.REASON).isNull(), 1)).alias("_valid"))
         n_sent = sent.agg(F.count(F.lit(1))).scalar()
         row = counts.select("offered", "invalid", n_sent.alias("sent"),
-                            (F.col("_valid") - n_sent).alias("duplicates_blocked"))
+                            (F.col("_valid") - n_sent).alias("duplicates_blocked"),
+                            F.lit(next_offset).cast("long").alias("next_offset"))
         write_batch(row, report, batch_id)
 
     run_each_batch(offers, f"{work}/_checkpoint", handle, max_batches=max_batches)
