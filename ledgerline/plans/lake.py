@@ -20,8 +20,6 @@ write leaves the previous gold whole.
 
 from __future__ import annotations
 
-import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +32,7 @@ from ledgerline.sources.tables import (
     _fs,
     committed_versions,
     materialize,
+    next_version,
     path_exists,
     read_table,
     replace_table,
@@ -101,8 +100,8 @@ def read_bronze(spark: SparkSession, lake: Lake, streaming: bool = False,
 
 # ---------------------------------------------------------------- silver
 
-def _new_generation() -> str:
-    return f"g{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _new_generation(spark: SparkSession, lake: Lake) -> str:
+    return next_version(spark, lake.silver_root, prefix="g")
 
 
 def _commit_generation(spark: SparkSession, lake: Lake, generation: str) -> None:
@@ -126,7 +125,7 @@ def refine_silver(spark: SparkSession, lake: Lake, schema_json: str,
     generation = silver_generation(spark, lake)
     fresh = generation is None
     if fresh:
-        generation = _new_generation()
+        generation = _new_generation(spark, lake)
     stream = records.refine(read_bronze(spark, lake, streaming=True,
                                         max_files_per_trigger=max_files_per_trigger), schema_json)
     run_to_table(stream, f"{lake.silver_root}/{generation}/{STREAMED}",
@@ -145,7 +144,7 @@ def rebuild_silver(spark: SparkSession, lake: Lake, schema_json: str,
     checkpoint, which already covers all of bronze.
     """
     parse_record_schema(schema_json)
-    generation = _new_generation()
+    generation = _new_generation(spark, lake)
     stream = records.refine(read_bronze(spark, lake, streaming=True,
                                         max_files_per_trigger=max_files_per_trigger), schema_json)
     run_to_table(stream, f"{lake.silver_root}/{generation}/{STREAMED}",
@@ -173,7 +172,7 @@ def adopt_silver(spark: SparkSession, lake: Lake, existing: DataFrame) -> str:
     a new generation; rows refined later are appended to its streamed part.
     Batch readers see both parts.
     """
-    generation = _new_generation()
+    generation = _new_generation(spark, lake)
     existing.select(*SILVER.fieldNames()).write.mode("errorifexists") \
         .parquet(f"{lake.silver_root}/{generation}/{ADOPTED}")
     _commit_generation(spark, lake, generation)

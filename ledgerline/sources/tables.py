@@ -17,7 +17,6 @@ Three kinds of tables live in a lake:
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +45,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the committed versions of a replaced table, oldest first."""
+    """Names of the committed versions of a replaced table, oldest first.
+
+    A version is named ``<prefix><sequence>-<random>``; the sequence is one
+    more than the newest committed one when the write starts, so the order
+    never depends on clocks.
+    """
     fs, p = _fs(spark, f"{path.rstrip('/')}/{COMMITS}")
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def next_version(spark: SparkSession, path: str, prefix: str = "v") -> str:
+    """A new version name that sorts after every committed one."""
+    versions = committed_versions(spark, path)
+    last = int(versions[-1][1:].split("-", 1)[0]) if versions else 0
+    return f"{prefix}{last + 1:012d}-{uuid.uuid4().hex[:8]}"
+
+
 def current_location(spark: SparkSession, path: str) -> str:
     """Folder holding the current content of a table.
 
@@ -108,7 +119,7 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", portable: bool
                       .option("delta.enableDeletionVectors", "false"))
         writer.save(path)
         return path
-    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = next_version(spark, path)
     location = f"{path.rstrip('/')}/{version}"
     df.write.format(fmt).mode("errorifexists").save(location)
     fs, marker = _fs(spark, f"{path.rstrip('/')}/{COMMITS}/{version}")
