@@ -146,10 +146,14 @@ def ttl_decisions(df: DataFrame, key: str, time_col: str, ttl_micros: int,
     admitted.  ``tiebreak`` orders rows with equal key and time (nulls first);
     the first of such a tie wins and the rest are blocked.
 
-    Keys with at least ``hot_rows`` rows (at most rows / ``hot_rows`` of them,
-    found by one partially aggregated count) take the parallel chain path of
+    Keys with about ``hot_rows`` rows or more take the parallel chain path of
     :mod:`ledgerline.operators.ttl_chains`; all other keys are folded in one
-    sorted pass.  ``hot_rows=None`` folds every key.
+    sorted pass.  Both paths give exact results, so which path a key takes
+    only affects speed: hot keys are found from a seeded sample of about 100
+    rows per ``hot_rows`` rows (a key at the threshold is expected 100 times
+    and is reported from 50), which shuffles a small fraction of the rows
+    instead of a count per key.  At most rows / (``hot_rows`` / 2) keys can be
+    reported; the list's size is checked.  ``hot_rows=None`` folds every key.
     """
     tiebreak = [c for c in (tiebreak if tiebreak is not None else df.columns)
                 if c not in (key, time_col)]
@@ -157,7 +161,10 @@ def ttl_decisions(df: DataFrame, key: str, time_col: str, ttl_micros: int,
     keyed = df.where(F.col(key).isNotNull()).withColumn(t_us, F.unix_micros(time_col))
     hot_keys = []
     if hot_rows:
-        hot_keys = [r[0] for r in keyed.groupBy(key).count().where(F.col("count") >= hot_rows)
+        rate = min(1.0, 100.0 / hot_rows)
+        sampled = keyed.select(key).sample(fraction=rate, seed=17) if rate < 1.0 else keyed.select(key)
+        cut = 50 if rate < 1.0 else hot_rows
+        hot_keys = [r[0] for r in sampled.groupBy(key).count().where(F.col("count") >= cut)
                     .select(key).limit(max_hot_keys + 1).collect()]
         if len(hot_keys) > max_hot_keys:
             raise ValueError(f"more than {max_hot_keys} keys hold {hot_rows} rows or more; "
