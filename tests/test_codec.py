@@ -136,3 +136,14 @@ def test_double_bytes_are_little_endian():
     rows = [("x", 0, 1.0, "", 0)]
     out = encode_framed(_columns(rows), V1, 1, 1).to_pylist()[0]
     assert struct.pack("<d", 1.0) in out
+
+
+def test_empty_and_sliced_batches():
+    ok, cols = decode_framed(pa.array([], pa.binary()), V1)
+    assert len(ok) == 0 and all(len(c) == 0 for c in cols)
+    rows = [("a", 1, 1.0, "X", 1), ("b", 2, 2.0, "Y", 2), ("c", 3, 3.0, "Z", 3)]
+    values = encode_framed(_columns(rows), V1, 1, 3)
+    ok, cols = decode_framed(values.slice(1), V1)
+    assert [tuple(c[i].as_py() for c in cols) for i in range(2)] == rows[1:]
+    sliced = {k: a.slice(1) for k, a in _columns(rows).items()}
+    assert encode_framed(sliced, V1, 1, 2).to_pylist() == values.slice(1).to_pylist()
