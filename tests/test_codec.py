@@ -51,6 +51,7 @@ def test_schema_id_goes_big_endian_into_the_header():
 
 def test_malformed_values_decode_to_null_records():
     body = bytes.fromhex(GOLDEN[0][1])
+    # Deliberately corrupted messages, made up for this test.
     values = [
         None,
         bytes.fromhex("0000"),  # shorter than the header

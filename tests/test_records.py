@@ -22,6 +22,7 @@ def _messages(spark, values):
 
 
 def test_refine_gives_one_row_per_message(spark):
+    # One valid message and three broken ones, made up for this test.
     values = [bytes.fromhex("0000000001") + BODY, None, b"\x00\x00", bytes.fromhex("0000000001")]
     silver = records.refine(_messages(spark, values), TRANSACTION_SCHEMA_JSON)
     rows = silver.collect()
