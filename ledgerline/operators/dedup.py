@@ -192,8 +192,27 @@ def _sorted_fold(keyed: DataFrame, key: str, t_us: str, ttl_micros: int, tiebrea
         _fold_kernel(names.index(key), names.index(t_us), ttl_micros, names), out_schema)
 
 
-def dedup_ttl(df: DataFrame, key: str, time_col: str, ttl_seconds: int = 3600,
+_COMPOSITE = "_dedup_key"
+
+
+def dedup_ttl(df: DataFrame, keys: str | list[str], time_col: str, ttl_seconds: int = 3600,
               tiebreak: list[str] | None = None) -> DataFrame:
-    """Rows admitted by the expiring-deduplication rule, columns unchanged."""
-    decided = ttl_decisions(df, key, time_col, ttl_seconds * 1_000_000, tiebreak)
-    return decided.where(F.col(_ADMITTED)).select(*df.columns)
+    """Rows admitted by the expiring-deduplication rule, columns unchanged.
+
+    ``keys`` is one column or several; a key of several columns is null (and
+    its rows always admitted) when any of them is null, and otherwise compares
+    all of them exactly.
+    """
+    columns = df.columns
+    if isinstance(keys, str) or len(keys) == 1:
+        key = keys if isinstance(keys, str) else keys[0]
+        decided = ttl_decisions(df, key, time_col, ttl_seconds * 1_000_000, tiebreak)
+        return decided.where(F.col(_ADMITTED)).select(*columns)
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    # A JSON text of the key's columns compares exactly as the columns do.
+    keyed = df.withColumn(_COMPOSITE, F.when(~any_null, F.to_json(F.struct(*keys))))
+    order = [c for c in (tiebreak if tiebreak is not None else columns) if c not in keys]
+    decided = ttl_decisions(keyed, _COMPOSITE, time_col, ttl_seconds * 1_000_000, order)
+    return decided.where(F.col(_ADMITTED)).select(*columns)

@@ -171,3 +171,28 @@ def amount_anomalies(silver: DataFrame) -> DataFrame:
         count_if(finite & (F.abs(a) < 1e15) & (F.round(a, 2) != a)).alias("over_two_decimals"),
         count_if(finite & (F.abs(a) >= 1_000_000)).alias("huge"),
     )
+
+
+def ingest_counts(mapped_offers: DataFrame, decisions: DataFrame,
+                  silver: DataFrame | None = None, reason_col: str = "reason") -> DataFrame:
+    """One row accounting for the producer: offered, invalid, sent, blocked.
+
+    ``mapped_offers`` are all offers with their validation ``reason`` (null
+    when valid); ``decisions`` are the valid offers with ``_admitted``.  With
+    ``silver``, ``undecodable`` counts rows whose five wire fields are all
+    null.  ``offered == invalid + sent + duplicates_blocked`` always holds.
+    """
+    sent = decisions.where(F.col("_admitted")).agg(F.count(F.lit(1))).scalar()
+    counts = mapped_offers.agg(
+        F.count(F.lit(1)).alias("offered"),
+        F.count(F.col(reason_col)).alias("invalid"),
+        F.count(F.when(F.col(reason_col).isNull(), 1)).alias("_valid"))
+    out = counts.select("offered", "invalid", sent.alias("sent"),
+                        (F.col("_valid") - sent).alias("duplicates_blocked"))
+    if silver is not None:
+        all_null = F.lit(True)
+        for c in TRANSACTION_FIELDS:
+            all_null = all_null & F.col(c).isNull()
+        undecodable = silver.where(all_null).agg(F.count(F.lit(1))).scalar()
+        out = out.withColumn("undecodable", undecodable)
+    return out

@@ -18,8 +18,14 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import money, utc_date
 
 
-def spending_by_customer(silver: DataFrame) -> DataFrame:
-    """Total, count and mean transaction amount per customer."""
+def spending_by_customer(silver: DataFrame, scale: int | None = None) -> DataFrame:
+    """Total, count and mean transaction amount per customer.
+
+    With ``scale`` the amounts are summed as exact decimal money instead of
+    doubles (see :func:`spending_by_customer_exact`).
+    """
+    if scale is not None:
+        return spending_by_customer_exact(silver, scale)
     return silver.groupBy("customer_id").agg(
         F.sum("amount").alias("total_spent"),
         F.count("transaction_id").alias("transaction_count"),
@@ -27,8 +33,13 @@ def spending_by_customer(silver: DataFrame) -> DataFrame:
     )
 
 
-def stats_by_currency(silver: DataFrame) -> DataFrame:
-    """Total volume and transaction count per exact currency text."""
+def stats_by_currency(silver: DataFrame, scale: int | None = None) -> DataFrame:
+    """Total volume and transaction count per exact currency text.
+
+    With ``scale`` the amounts are summed as exact decimal money.
+    """
+    if scale is not None:
+        return stats_by_currency_exact(silver, scale)
     return silver.groupBy("currency").agg(
         F.sum("amount").alias("total_volume"),
         F.count("transaction_id").alias("total_count"),

@@ -168,3 +168,12 @@ def test_micro_batch_stream_agrees_with_batch_on_ordered_input(spark, tmp_path):
     got = sorted(((r.k, _secs(r.t), r.v) for r in read_admitted(spark, out, ["k", "t", "v"]).collect()),
                  key=_key)
     assert got == _run(spark, rows)
+
+
+def test_composite_keys(spark):
+    ddl = "a string, b int, t timestamp, v double"
+    rows = [("x", 1, _at(0), 1.0), ("x", 1, _at(100), 1.0), ("x", 2, _at(100), 1.0),
+            ("x", None, _at(0), 1.0), ("x", None, _at(1), 1.0), ("x", 1, _at(3700), 1.0)]
+    out = dedup.dedup_ttl(spark.createDataFrame(rows, ddl), ["a", "b"], "t", 3600)
+    got = sorted((r.a, r.b if r.b is not None else -1, _secs(r.t)) for r in out.collect())
+    assert got == [("x", -1, 0), ("x", -1, 1), ("x", 1, 0), ("x", 1, 3700), ("x", 2, 100)]
