@@ -62,10 +62,12 @@ def dedup_ttl_stream(stream: DataFrame, key: str, time_col: str, ttl_seconds: in
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(frames), ignore_index=True)
+        parts = list(frames)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         if pdf.empty:
             return
-        pdf = _sort_frame(pdf, tiebreak)
+        if len(pdf) > 1:  # most keys arrive once per batch and need no sort
+            pdf = _sort_frame(pdf.reset_index(drop=True), tiebreak)
         last = state.get[0] if state.exists else None
         times = pdf[_T_US].to_numpy(dtype=np.int64)
         keep = np.zeros(len(pdf), dtype=bool)
