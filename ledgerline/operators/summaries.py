@@ -106,6 +106,22 @@ def spending_by_customer_currency(silver: DataFrame) -> DataFrame:
     )
 
 
+def spending_by_customer_code(silver: DataFrame) -> DataFrame:
+    """Spend per customer and normalised currency code (trimmed, upper-cased).
+
+    'USD', 'usd' and ' USD' fall into one code; ``raw_variants`` counts the
+    distinct raw texts folded into it, so a report can see what was merged.
+    Texts with look-alike letters stay apart, as no normalisation maps them.
+    Null currency is its own group.
+    """
+    code = F.upper(F.trim(F.col("currency")))
+    return silver.groupBy("customer_id", code.alias("currency_code")).agg(
+        F.sum("amount").alias("total_spent"),
+        F.count("transaction_id").alias("transaction_count"),
+        F.count_distinct("currency").alias("raw_variants"),
+    )
+
+
 def daily_currency_volume(silver: DataFrame) -> DataFrame:
     """Volume and count per UTC event date and currency; late rows count on their date."""
     return silver.groupBy(utc_date("event_timestamp").alias("event_date"), "currency").agg(

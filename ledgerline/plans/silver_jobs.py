@@ -292,6 +292,18 @@ FROM refined_transactions GROUP BY currency
 """
 
 
+CURRENCY_NORMALIZED_SPENDING_SQL = """
+SELECT customer_id, upper(trim(currency)) AS currency_code, sum(amount) AS total_spent,
+       count(transaction_id) AS transaction_count, count(DISTINCT currency) AS raw_variants
+FROM refined_transactions GROUP BY 1, 2
+"""
+
+
+def currency_normalized_spending(spark: SparkSession, tables: str) -> DataFrame:
+    """Spend per customer and trimmed, upper-cased currency code, with raw variants."""
+    return summaries.spending_by_customer_code(load_silver(spark, tables))
+
+
 def currency_code_variants(spark: SparkSession, tables: str) -> DataFrame:
     """How each currency code is spelled across silver rows."""
     return profiles.currency_variants(load_silver(spark, tables))
