@@ -136,7 +136,7 @@ def _fold_kernel(key_idx: int, time_idx: int, ttl: int, names: list[str]):
 
 
 def ttl_decisions(df: DataFrame, key: str, time_col: str, ttl_micros: int,
-                  tiebreak: list[str] | None = None, hot_rows: int | None = 1_000_000,
+                  tiebreak: list[str] | None = None, hot_rows: int | None = 20_000_000,
                   max_hot_keys: int = 10_000) -> DataFrame:
     """Every row with ``_admitted`` and, when blocked, ``_blocked_by`` (micros).
 
@@ -148,7 +148,10 @@ def ttl_decisions(df: DataFrame, key: str, time_col: str, ttl_micros: int,
 
     Keys with about ``hot_rows`` rows or more take the parallel chain path of
     :mod:`ledgerline.operators.ttl_chains`; all other keys are folded in one
-    sorted pass.  Both paths give exact results, so which path a key takes
+    sorted pass.  The fold is much cheaper per row (on one machine a key of a
+    million rows folds several times faster than it chains), so the default
+    sends a key down the parallel path only when it is too large for one
+    task to sort comfortably.  Both paths give exact results, so which path a key takes
     only affects speed: hot keys are found from a seeded sample of about 100
     rows per ``hot_rows`` rows (a key at the threshold is expected 100 times
     and is reported from 50), which shuffles a small fraction of the rows
