@@ -177,3 +177,24 @@ def test_composite_keys(spark):
     out = dedup.dedup_ttl(spark.createDataFrame(rows, ddl), ["a", "b"], "t", 3600)
     got = sorted((r.a, r.b if r.b is not None else -1, _secs(r.t)) for r in out.collect())
     assert got == [("x", -1, 0), ("x", -1, 1), ("x", 1, 0), ("x", 1, 3700), ("x", 2, 100)]
+
+
+def test_state_store_stream_equals_batch_rule_on_offers(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+    from ledgerline.schemas import OFFER
+    offers = spark.read.parquet(f"{sf_small}/payment_offers.parquet")
+    cut = offers.agg(F.percentile_approx("offered_at", 0.5, 100000)).first()[0]
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    offers.where(F.col("offered_at") < F.lit(cut)).coalesce(1).write.parquet(src)
+
+    def run():
+        stream = spark.readStream.schema(OFFER).option("maxFilesPerTrigger", 1).parquet(src)
+        run_to_table(dedup_ttl_stream(stream, "transaction_id", "offered_at", 3600, "1 hour"), out, ckpt)
+
+    run()
+    offers.where(F.col("offered_at") >= F.lit(cut)).coalesce(1).write.mode("append").parquet(src)
+    run()
+    got = spark.read.schema(OFFER).parquet(out)
+    want = dedup.dedup_ttl(offers, "transaction_id", "offered_at", 3600)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
