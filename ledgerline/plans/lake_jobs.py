@@ -56,6 +56,12 @@ def silver_refine(spark: SparkSession, tables: str) -> DataFrame:
     return stages.read_silver(spark, lake)
 
 
+def topic_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole lake from the topic: bronze, silver, quarantine, gold; customer summary."""
+    lake = stages.Lake(scratch_dir(spark, "topic-refresh"))
+    return stages.refresh(spark, topic_of(tables), lake, reader_schema(spark, tables))
+
+
 def silver_rebuild(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild silver from all of bronze as a new generation, replacing the old."""
     lake = stages.Lake(scratch_dir(spark, "silver-rebuild"))

@@ -272,3 +272,11 @@ def test_date_partitioned_silver_prunes_to_one_date(spark, sf_small):
                    and r["event_timestamp"].astimezone(__import__("datetime").timezone.utc).date() == some_date)
     assert one_day.count() == expected
     assert table.count() == len(silver)
+
+
+def test_topic_refresh_summarises_the_decoded_topic(spark, sf_small):
+    from ledgerline.operators import summaries
+    got = {r.customer_id: (r.transaction_count,) for r in lake_jobs.topic_refresh(spark, sf_small).collect()}
+    want = {r.customer_id: (r.transaction_count,) for r in
+            summaries.spending_by_customer(topic_jobs.load_topic_silver(spark, sf_small)).collect()}
+    assert got == want
