@@ -20,8 +20,7 @@ def _finish(query, max_batches: int | None, poll_seconds: float = 0.2) -> None:
         query.awaitTermination()
     else:
         while query.isActive:
-            done = [p for p in query.recentProgress if p.get("numInputRows", 0) >= 0]
-            if len(done) >= max_batches:
+            if len(query.recentProgress) >= max_batches:  # one progress entry per micro-batch
                 query.stop()
                 break
             time.sleep(poll_seconds)
