@@ -9,7 +9,10 @@ watermark (later than ``allowed_lateness``) are dropped by Spark as late;
 ``allowed_lateness`` must therefore cover the input's disorder.
 
 Rows with a null key are always admitted and never reach the stateful
-operator, so they cannot form one hot group.
+operator, so they cannot form one hot group.  A key's rows within one
+micro-batch are sorted together in memory, so bound the micro-batches
+(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``) when one key can be hot;
+:mod:`ledgerline.streaming.dedup_batches` has no such per-key buffer.
 """
 
 from __future__ import annotations
