@@ -21,10 +21,10 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     The location is a plain path: credentials come from the Hadoop
     configuration, never from the path.
     """
-    location = current_location(spark, path) if fmt == "parquet" else path
-    authority = location.split("://", 1)[1].split("/", 1)[0] if "://" in location else ""
+    authority = path.split("://", 1)[1].split("/", 1)[0] if "://" in path else ""
     if "@" in authority:
         raise ValueError("table locations must not carry credentials")
+    location = current_location(spark, path) if fmt == "parquet" else path
     q = _quote(name)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
