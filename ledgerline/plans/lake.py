@@ -110,6 +110,7 @@ def _commit_generation(spark: SparkSession, lake: Lake, generation: str) -> None
 
 
 def silver_generation(spark: SparkSession, lake: Lake) -> str | None:
+    """The current (newest committed) silver generation, if any."""
     versions = committed_versions(spark, lake.silver_root)
     return versions[-1] if versions else None
 
@@ -222,6 +223,7 @@ def register_gold(spark: SparkSession, lake: Lake) -> list[str]:
 
 
 def read_gold_customer(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The current customer summary in gold."""
     return read_table(spark, lake.gold_customer)
 
 

@@ -18,6 +18,7 @@ SILVER_TABLE = "refined_transactions"
 
 
 def load_silver(spark: SparkSession, tables: str) -> DataFrame:
+    """The silver table of a folder of tables, as a snapshot."""
     return read_table(spark, table_file(tables, SILVER_TABLE))
 
 

@@ -30,10 +30,12 @@ def topic_of(tables: str) -> Topic:
 
 
 def load_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """The topic's messages (the bronze content) of a folder of tables."""
     return read_table(spark, table_file(tables, TOPIC_TABLE))
 
 
 def load_registry(spark: SparkSession, tables: str) -> DataFrame:
+    """The schema registry of a folder of tables."""
     return read_table(spark, table_file(tables, REGISTRY_TABLE))
 
 
