@@ -47,3 +47,18 @@ def test_producer_keeps_seen_ids_across_runs(spark, tmp_path):
     quarantined = spark.read.parquet(f"{work}/quarantine")
     assert [r.reason for r in quarantined.collect()] == ["customer_id"]
     assert quarantined.where(F.col("transaction_id") == "b").count() == 1
+
+
+def test_batch_publishing_continues_offsets_without_rescanning(spark, tmp_path):
+    from ledgerline.sources.topic import publish
+    topic = Topic(path=str(tmp_path / "topic"))
+    values = spark.createDataFrame([(bytes([i]),) for i in range(5)], "value binary").repartition(2)
+    nxt = publish(values, topic, batch_id=0)
+    nxt2 = publish(values, topic, batch_id=1, base_offset=nxt)
+    again = publish(values, topic, batch_id=1, base_offset=nxt)  # a retried batch replaces its output
+    assert again == nxt2
+    offsets = [r.offset for r in read_topic(spark, topic).collect()]
+    assert len(offsets) == 10 and len(set(offsets)) == 10
+    first = spark.read.parquet(topic.path).where("batch_id = 0").agg(F.max("offset")).first()[0]
+    second = spark.read.parquet(topic.path).where("batch_id = 1").agg(F.min("offset")).first()[0]
+    assert first < nxt <= second
