@@ -13,11 +13,11 @@ candidates, and a link is confirmed on the full sets.  Within a band value,
 documents are not compared pair by pair:
 
 1. Equal sets are one node.
-2. In each band value all nodes are compared with a few leaders.
-3. Where a band value still spans several components, the nodes outside its
-   largest one are compared with all nodes of other components there.  So no
-   link between components is lost, while a large group of alike documents
-   costs a few comparisons per document.
+2. In each band value all nodes are compared with one leader.
+3. Where a band value still spans several components, further pairs are
+   compared only if counts that are already known allow a link.  So no link
+   between components is lost, while a large group of alike documents costs a
+   few comparisons per document.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import text
@@ -39,7 +39,6 @@ BANDS = 24
 ROWS = 5
 #: Smallest similarity of a link, in percent.
 MIN_PERCENT = 85
-LEADER_ROUNDS = 2
 
 
 def shingles(column: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -126,12 +125,16 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, shingles array<bigint>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Those of the ``pairs`` whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the sizes of both full sets and how many shingles they share."""
     a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(a, "a").join(b, "b")
-            .where(100 * both >= min_percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
+    return pairs.join(a, "a").join(b, "b").select(
+        "a", "b", F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b"),
+        F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
+
+
+def _linked(min_percent: int) -> Column:
+    return 100 * F.col("shared") >= min_percent * (F.col("size_a") + F.col("size_b") - F.col("shared"))
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, size: int = SHINGLE,
@@ -151,30 +154,39 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, size: int =
         F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     nodes = materialize(nodes, "distinct-sets")
     in_band = nodes.select("node", F.explode("bands").alias("band"))
-    shared = in_band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = in_band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     in_band = materialize(in_band.join(shared, "band"), "shared-bands")
+    # How often a node agrees with others; an original agrees with each copy,
+    # while two copies of it may differ too much from each other.
+    weight = in_band.groupBy("node").agg(F.sum("n").alias("weight"))
+    in_band = materialize(in_band.drop("n").join(weight, "node"), "weighted-bands")
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(
         in_band.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = materialize(_sets(texts, size), "candidate-sets")
-
-    labels = in_band.select("node", F.col("node").alias("component")).distinct()
-    links = None
-    for turn in range(LEADER_ROUNDS + 1):
-        members = in_band.join(labels, "node")
-        if turn < LEADER_ROUNDS:
-            # The node with the smallest hash of this round leads its band value.
-            leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("leader")
-            pairs = (members.join(members.groupBy("band").agg(leader), "band")
-                     .where("component != leader.component").select(F.col("node").alias("a"), "leader.node"))
-        else:
-            pairs = _rest(members)
-        pairs = pairs.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        new = materialize(_confirmed(pairs, sets, min_percent), "document-links")
-        links = new if links is None else links.union(new)
-        linked = components(links)
-        labels = in_band.select("node").distinct().join(linked, "node", "left").select(
-            "node", F.coalesce("component", "node").alias("component"))
+    # Of two linked nodes, one has few shingles of its own (see _rest).
+    light = 2 * min_percent * F.col("own") <= (100 - min_percent) * (F.col("size") - F.col("own"))
+    in_band = materialize(in_band.join(_own(sets), "node").withColumn("light", light), "candidate-bands")
+
+    # Every node against the leader of each of its band values.
+    leader = F.max(F.struct("weight", "node")).alias("leader")
+    led = in_band.join(in_band.where("light").groupBy("band").agg(leader), "band").select(
+        "band", "node", "own", F.col("leader.node").alias("leader"))
+    with_leader = materialize(_compared(
+        led.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), sets),
+        "leader-pairs")
+    links = with_leader.where(_linked(min_percent)).select("a", "b")
+
+    # What may link components that no leader joined.
+    label = F.coalesce("component", "node").alias("component")
+    led = led.join(components(links), "node", "left").select("band", "node", "own", "leader", label)
+    known_sizes = sets.groupBy("doc_id").agg(F.max(F.size("shingles")).alias("size")).withColumnRenamed("doc_id", "node")
+    shared = with_leader.select(F.col("a").alias("node"), F.col("b").alias("leader"), "shared")
+    led = led.join(known_sizes, "node").join(shared, ["node", "leader"], "left").select(
+        "band", "node", "component", "own", F.coalesce("shared", "size").alias("shared"),
+        (F.col("size") - F.col("own")).alias("common"))
+    rest = materialize(_compared(_rest(materialize(led, "led-bands"), min_percent), sets), "other-pairs")
+    links = links.union(rest.where(_linked(min_percent)).select("a", "b"))
 
     # Rows of one document, and documents of one set, belong together.
     same = (found.join(nodes.drop("bands"), ["n_shingles", "sum", "xor"])
@@ -186,14 +198,44 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, size: int =
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _rest(members: DataFrame) -> DataFrame:
-    """Pairs of one band value but different components that no leader covered."""
-    sizes = members.groupBy("band", "component").agg(F.count("*").alias("n"))
+def _own(sets: DataFrame) -> DataFrame:
+    """How many shingles of each node no other candidate has."""
+    held = sets.select(F.col("doc_id").alias("node"), F.explode("shingles").alias("shingle"))
+    own = (held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+           .where("n = 1").groupBy("node").agg(F.count("*").alias("own")))
+    # Rows that repeat an id are one node: the bounds hold for the least of them.
+    sizes = sets.groupBy(F.col("doc_id").alias("node")).agg(F.min(F.size("shingles")).alias("size"),
+                                                            F.count("*").alias("texts"))
+    return sizes.join(own, "node", "left").select(
+        "node", "size", F.when(F.col("texts") == 1, F.coalesce("own", F.lit(0))).otherwise(0).alias("own"))
+
+
+def _rest(led: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs in one band value but different components that may be linked.
+
+    Let two sets share ``i`` shingles and differ in ``d``.  They are linked if
+    ``p * d <= (100 - p) * i``.  Here ``i`` is at most what either has in
+    ``common`` with any candidate, and ``d`` at least what each has of its
+    ``own``, plus the difference between what they have ``shared`` with their
+    leader.  Nodes with equal numbers have equal bounds, so these are compared
+    first, and only nodes that may be linked are paired.
+    """
+    sizes = led.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("band").agg(
         F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
-    split = members.join(largest.select("band", F.col("top.component").alias("top")), "band")
-    outside = split.where("component != top").select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    return (outside.join(split, "band").where("of_a != component").select("a", "node"))
+    led = led.join(largest.select("band", F.col("top.component").alias("top")), "band")
+    numbers = ["band", "own", "shared", "common"]
+    every = led.select(*numbers).distinct()
+    outside = led.where("component != top")
+    a = outside.select("band", *(F.col(c).alias(f"{c}_a") for c in numbers[1:])).distinct()
+    possible = a.join(every, "band").where(
+        min_percent * (F.col("own") + F.col("own_a") + F.abs(F.col("shared") - F.col("shared_a")))
+        <= (100 - min_percent) * F.least("common", "common_a"))
+    a = outside.select("band", F.col("node").alias("a"), F.col("component").alias("of_a"),
+                       *(F.col(c).alias(f"{c}_a") for c in numbers[1:]))
+    pairs = (a.join(possible, ["band", *(f"{c}_a" for c in numbers[1:])]).join(led, numbers)
+             .where("of_a != component"))
+    return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
