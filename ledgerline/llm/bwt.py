@@ -30,7 +30,7 @@ def transform(codes: np.ndarray) -> Shard:
     length = 1
     while True:
         key = rank * (int(rank.max()) + 1) + np.roll(rank, -length) if length > 1 else rank * 512 + np.roll(rank, -1)
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
         rank = np.empty(n, np.int64)
         rank[order] = new
@@ -48,14 +48,20 @@ def merge(shards: list[Shard], depth: int) -> tuple[np.ndarray, np.ndarray]:
     of its interval, within which all entries share these symbols.
     """
     offsets = np.cumsum([0, *(len(s.order) for s in shards)])
-    before = np.concatenate([s.before for s in shards])
-    step = np.concatenate([s.step + at for s, at in zip(shards, offsets)])
-    entries = np.arange(len(before))
-    interval = np.zeros(len(before), np.int32)
-    for _ in range(depth):
+    before = np.concatenate([s.before for s in shards]).astype(np.uint16)
+    step = np.concatenate([s.step + at for s, at in zip(shards, offsets)]).astype(np.int32)
+    # Two symbols are dealt at once where a pair fits in 16 bits, as with UTF-8.
+    base = int(before.max()) + 1
+    passes = [(before, step)] * depth
+    if base * base <= 1 << 16:
+        pair = before[step] * np.uint16(base) + before
+        passes = [(pair, step[step])] * (depth // 2) + passes[:depth % 2]
+    entries = np.arange(len(before), dtype=np.int32)
+    parted = np.zeros(len(before), bool)
+    for before, step in passes:
+        interval = np.cumsum(parted, dtype=np.int32)
         symbols = before[entries]
         dealt = np.argsort(symbols, kind="stable")
         entries, symbols, interval = step[entries[dealt]], symbols[dealt], interval[dealt]
-        parted = (symbols[1:] != symbols[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([[0], np.cumsum(parted, dtype=np.int32)]).astype(np.int32)
-    return entries, interval
+        parted[1:] = (symbols[1:] != symbols[:-1]) | (interval[1:] != interval[:-1])
+    return entries, np.cumsum(parted, dtype=np.int32)

@@ -18,14 +18,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import text
 from ledgerline.sources.tables import materialize
 
-#: Symbols of different segments that are compared at once in a task.
-COMPARED = 2 << 20
+#: About how many symbols are compared at once, few enough for a processor's cache.
+COMPARED = 1 << 17
 
 #: In the slice where a segment was read, it was alone, the first of equal ones, or a later one.
 ALONE, FIRST, LATER = range(3)
@@ -134,8 +135,7 @@ def _cut(docs: DataFrame, parts: DataFrame, symbols: Symbols, window: int) -> Da
 def _compared(cut: DataFrame, compare: Compare, kind: type, window: int) -> DataFrame:
     """Runs of windows that repeat among different segments of one anchor."""
 
-    def flush(tables: list[pa.Table]) -> pa.RecordBatch:
-        table = pa.concat_tables(tables)
+    def repeats(table: pa.Table) -> pa.RecordBatch:
         ids, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
         parts = [np.frombuffer(x, kind) for x in table["codes"].to_pylist()]
         at = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
@@ -147,24 +147,19 @@ def _compared(cut: DataFrame, compare: Compare, kind: type, window: int) -> Data
                                           names=["doc_id", "start", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, last = [], 0, None
+        waiting = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            anchor = table["anchor"].to_numpy()
-            if size > COMPARED * np.dtype(kind).itemsize:
-                # Segments of the last anchor may go on in this batch.
-                stop = int(np.argmax(anchor != last)) if (anchor != last).any() else len(anchor)
-                waiting.append(table.slice(0, stop))
-                if stop < len(anchor):
-                    yield flush(waiting)
-                    waiting, size = [], 0
-                table = table.slice(stop)
-            if table.num_rows:
-                waiting.append(table)
-                size += table["codes"].nbytes
-                last = anchor[-1]
-        if waiting:
-            yield flush(waiting)
+            table = table if waiting is None else pa.concat_tables([waiting, table])
+            size = np.cumsum(pc.binary_length(table["codes"]).to_numpy(), dtype=np.int64) // np.dtype(kind).itemsize
+            # Cut only where a new anchor begins.
+            new, a = np.flatnonzero(np.diff(table["anchor"].to_numpy())) + 1, 0
+            while (k := np.searchsorted(size[new - 1], (size[a - 1] if a else 0) + COMPARED)) < len(new):
+                yield repeats(table.slice(a, new[k] - a))
+                a = int(new[k])
+            waiting = table.slice(a)
+        if waiting is not None and waiting.num_rows:
+            yield repeats(waiting)
 
     return cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         run, "doc_id bigint, start bigint, n bigint")

@@ -21,7 +21,7 @@ from ledgerline.sources.tables import table_file
 WINDOW = 100
 GRAM = 24
 #: Bytes in one shard.
-SHARD_BYTES = 1 << 17
+SHARD_BYTES = 1 << 14
 
 
 def _raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
