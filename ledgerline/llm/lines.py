@@ -119,10 +119,16 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     probes = lines.select(F.col("line_id").alias("by"), F.explode(probe_keys(F.col("line"), F.col("length"), edits)).alias("key"))
     pairs = materialize(probes.join(index, "key").where("by != line_id").select(
         F.col("by").alias("a"), F.col("line_id").alias("b")).distinct(), "line-candidates")
-    chars = F.regexp_extract_all("line", F.lit("(?s)."), F.lit(0))
-    a, b = (lines.select(F.col("line_id").alias(x), chars.alias(f"of_{x}")) for x in "ab")
-    return (pairs.join(a, "a").join(b, "b")
-            .where(within_edits(F.col("of_a"), F.col("of_b"), edits))
+    # Only lines that have met another are sent to be compared.
+    met = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    met = materialize(lines.select("line_id", "line").join(met, "line_id", "left_semi"), "lines-met")
+    a, b = (met.select(F.col("line_id").alias(x), F.col("line").alias(f"of_{x}")) for x in "ab")
+
+    def chars(line: str) -> Column:
+        return F.regexp_extract_all(line, F.lit("(?s)."), F.lit(0))
+
+    near = _with(chars("of_a"), lambda x: _with(chars("of_b"), lambda y: within_edits(x, y, edits)))
+    return (pairs.join(a, "a").join(b, "b").where(near)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
