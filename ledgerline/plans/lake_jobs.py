@@ -18,7 +18,7 @@ from ledgerline.plans.topic_jobs import load_messages, reader_schema, topic_of
 from ledgerline.schemas import DEFAULT_TOPIC, SILVER, TRANSACTION_FIELDS, TRANSACTION_SCHEMA_JSON
 from ledgerline.session import scratch_dir
 from ledgerline.sources import catalog
-from ledgerline.sources.tables import current_location, read_table, replace_table
+from ledgerline.sources.tables import current_location, read_table, replace_table, table_pattern
 from ledgerline.sources.topic import Topic, publish, read_topic
 from ledgerline.streaming import aggregates
 
@@ -164,8 +164,7 @@ def gold_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
 def hourly_currency_volume_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly volume per currency maintained by a stream over silver."""
     work = scratch_dir(spark, "hourly-volume")
-    stream = (spark.readStream.schema(SILVER)
-              .option("pathGlobFilter", "refined_transactions.parquet").parquet(tables))
+    stream = spark.readStream.schema(SILVER).parquet(table_pattern(tables, "refined_transactions"))
     aggregates.maintain_table(stream, aggregates.hourly_currency_volume, f"{work}/gold",
                               f"{work}/_checkpoint")
     return read_table(spark, f"{work}/gold")
@@ -174,8 +173,7 @@ def hourly_currency_volume_stream(spark: SparkSession, tables: str) -> DataFrame
 def watermarked_hourly_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly volume per currency, finalized after two hours of lateness."""
     work = scratch_dir(spark, "watermarked-volume")
-    stream = (spark.readStream.schema(SILVER)
-              .option("pathGlobFilter", "refined_transactions.parquet").parquet(tables))
+    stream = spark.readStream.schema(SILVER).parquet(table_pattern(tables, "refined_transactions"))
     aggregates.finalized_hourly_volume(stream, f"{work}/gold", f"{work}/_checkpoint")
     return spark.read.parquet(f"{work}/gold")
 

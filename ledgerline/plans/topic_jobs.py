@@ -7,7 +7,6 @@ and profile them; decoding runs as an Arrow kernel on the executors.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import strip_header
 from ledgerline.operators import dedup, profiles, records
 from ledgerline.schemas import DEFAULT_TOPIC, TRANSACTION_SCHEMA_JSON
-from ledgerline.sources.tables import read_table, table_file
+from ledgerline.sources.tables import read_table, table_file, table_pattern
 from ledgerline.sources.topic import Topic, read_topic as read_topic_source
 
 TOPIC_TABLE = "topic_messages"
@@ -25,8 +24,8 @@ LATEST_VERSION = 3
 
 
 def topic_of(tables: str) -> Topic:
-    """The transaction topic stored as the ``topic_messages`` file of a folder."""
-    return Topic(DEFAULT_TOPIC, path=tables, glob=os.path.basename(table_file(tables, TOPIC_TABLE)))
+    """The transaction topic stored as the table ``topic_messages``."""
+    return Topic(DEFAULT_TOPIC, path=table_pattern(tables, TOPIC_TABLE))
 
 
 def load_messages(spark: SparkSession, tables: str) -> DataFrame:

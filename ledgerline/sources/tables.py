@@ -29,6 +29,14 @@ def table_file(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(root: str, name: str) -> str:
+    """Like :func:`table_file`, for streams: matches one file as well as a folder of part files.
+
+    A file stream takes a single file only through a pattern.
+    """
+    return f"{table_file(root, name)[:-1]}[t]"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

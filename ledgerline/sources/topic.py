@@ -113,6 +113,6 @@ def publish(values: DataFrame, topic: Topic, partitions: int = 12, batch_id: int
     (out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(topic.path))
     # Only this batch's folder is read back, for its largest offset.
-    last = (spark.read.parquet(topic.path).where(F.col("batch_id") == batch_id)
+    last = (spark.read.schema(out.withColumn("batch_id", F.lit(batch_id)).schema).parquet(topic.path).where(F.col("batch_id") == batch_id)
             .agg(F.max("offset")).first()[0])
     return base if last is None else last + 1

@@ -49,7 +49,7 @@ def run_producer(offers: DataFrame, topic: Topic, work: str, schema_json: str, s
         prev = state.load(spark, batch_id - 1)
         admitted, _, new_max = decide(valid, prev, "transaction_id", TIME, state, order)
         write_batch(admitted, admitted_path, batch_id)
-        sent = read_batch(spark, admitted_path, batch_id)
+        sent = read_batch(spark, admitted_path, batch_id, admitted.schema)
         messages = records.encode_records(sent.select(*TRANSACTION_FIELDS), schema_json, schema_id)
         # The next free offset travels in the report, so the topic is read at most once.
         base = None

@@ -170,6 +170,17 @@ def test_micro_batch_stream_agrees_with_batch_on_ordered_input(spark, tmp_path):
     assert got == _run(spark, rows)
 
 
+def test_micro_batch_stream_keeps_late_rows_of_new_keys(spark, tmp_path):
+    from ledgerline.streaming.dedup_batches import dedup_ttl_to_table, read_admitted
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    deliveries = [[("a", 90_000, 1.0)], [("b", 5, 1.0), (None, 1, 1.0), ("a", 91_000, 1.0)], [("c", 40_000, 1.0), ("b", 10, 1.0)]]
+    for rows in deliveries:  # each more than an hour behind the first
+        spark.createDataFrame([(k, _at(s), v) for k, s, v in rows], DDL).coalesce(1).write.mode("append").parquet(src)
+        dedup_ttl_to_table(spark.readStream.schema(DDL).parquet(src), "k", "t", out, ckpt, 3600)
+    got = {(r.k, _secs(r.t)) for r in read_admitted(spark, out, ["k", "t"]).collect()}
+    assert {("a", 90_000), ("b", 5), (None, 1), ("c", 40_000)} <= got and ("a", 91_000) not in got
+
+
 def test_composite_keys(spark):
     ddl = "a string, b int, t timestamp, v double"
     rows = [("x", 1, _at(0), 1.0), ("x", 1, _at(100), 1.0), ("x", 2, _at(100), 1.0),
