@@ -194,10 +194,13 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     found = find_personal_data(spark.read.parquet(table_file(tables, "documents")))
     plain = F.filter("spans", lambda s: ~s["disguised"])
 
+    def count(kind):
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("bigint")
+
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
-        "doc_id", *(F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS),
+        "doc_id", *(count(k).alias(f"n_{k}") for k in KINDS),
         F.sha2(listed(plain), 256).alias("base_sha256"), listed("spans").alias("spans"),
         (F.size("spans") - F.size(plain)).cast("bigint").alias("n_disguised"))
