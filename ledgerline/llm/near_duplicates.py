@@ -218,7 +218,8 @@ def _rest(led: DataFrame, min_percent: int) -> DataFrame:
     ``common`` with any candidate, and ``d`` at least what each has of its
     ``own``, plus the difference between what they have ``shared`` with their
     leader.  Nodes with equal numbers have equal bounds, so these are compared
-    first, and only nodes that may be linked are paired.
+    first, and only nodes that may be linked are paired.  As linked nodes pass in
+    every band value that they share, a pair is made only in the least of these.
     """
     sizes = led.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("band").agg(
@@ -231,10 +232,13 @@ def _rest(led: DataFrame, min_percent: int) -> DataFrame:
     possible = a.join(every, "band").where(
         min_percent * (F.col("own") + F.col("own_a") + F.abs(F.col("shared") - F.col("shared_a")))
         <= (100 - min_percent) * F.least("common", "common_a"))
-    a = outside.select("band", F.col("node").alias("a"), F.col("component").alias("of_a"),
-                       *(F.col(c).alias(f"{c}_a") for c in numbers[1:]))
-    pairs = (a.join(possible, ["band", *(f"{c}_a" for c in numbers[1:])]).join(led, numbers)
-             .where("of_a != component"))
+    bands = led.groupBy("node").agg(F.collect_set("band").alias("bands"))
+    a = (outside.join(bands, "node")
+         .select("band", F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("bands").alias("bands_a"),
+                 *(F.col(c).alias(f"{c}_a") for c in numbers[1:])))
+    pairs = (a.join(possible, ["band", *(f"{c}_a" for c in numbers[1:])]).join(led.join(bands, "node"), numbers)
+             .where("of_a != component AND (component = top OR a < node)")
+             .where(F.array_min(F.array_intersect("bands_a", "bands")) == F.col("band")))
     return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
 
 

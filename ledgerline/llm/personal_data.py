@@ -63,7 +63,7 @@ def find(text: str) -> dict[str, list[Span]]:
             found["card"].append(m.span())
     if "." in text:
         found["ip"] = [m.span() for m in _IP.finditer(text)
-                       if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split("."))]
+                       if all(len(x) <= 3 and int(x or 0) <= 255 for x in (y.lstrip("0") for y in m[0].split(".")))]
     if "+" in text:
         found["phone"] = [m.span() for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return found

@@ -59,3 +59,8 @@ def test_nulls_and_very_long_texts(spark):
     rows = [(1, None), (2, ""), (3, "1" * 300_000), (4, "a" * 300_000 + "@"), (5, "@" * 100_000), (None, "a@b.cd"), (6, "a@b.cd"), (6, "a@b.cd")]
     got = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((str(r.doc_id), len(r.spans)) for r in got) == sorted((str(i), int(t == "a@b.cd")) for i, t in rows)
+
+
+def test_numbers_of_very_many_digits():
+    assert pii.find("1.2.3." + "0" * 5000 + "4")["ip"] == [(0, 5007)]
+    assert pii.find("1.2.3." + "9" * 5000)["ip"] == []
