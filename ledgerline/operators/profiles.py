@@ -57,7 +57,7 @@ def duplicate_report(silver: DataFrame, id_col: str = "transaction_id") -> DataF
     has_id = F.col(id_col).isNotNull()
     distinct_rows = silver.dropDuplicates().agg(F.count(F.lit(1))).scalar()
     return per_id.agg(
-        F.sum("c").cast("long").alias("total_rows"),
+        F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("total_rows"),
         F.coalesce(F.sum(F.when(~has_id, F.col("c"))), F.lit(0)).cast("long").alias("null_id_rows"),
         F.count(F.when(has_id, 1)).alias("distinct_ids"),
         F.count(F.when(has_id & (F.col("c") > 1), 1)).alias("repeated_ids"),
@@ -96,12 +96,12 @@ def partition_summary(messages: DataFrame) -> DataFrame:
 def header_audit(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """Messages per (framing byte, schema id) and whether the registry knows the id.
 
-    The registry is tiny and fixed in size, so it joins as a broadcast.
+    Messages are counted before the join, so it is small on both sides.
     """
     counts = messages.groupBy(header_byte("value").alias("magic_byte"),
                               header_schema_id("value").alias("schema_id")) \
         .agg(F.count(F.lit(1)).alias("messages"))
-    known = F.broadcast(registry.select(F.col("schema_id").alias("_known")).distinct())
+    known = registry.select(F.col("schema_id").alias("_known")).distinct()
     joined = counts.join(known, counts["schema_id"] == known["_known"], "left")
     return joined.select("magic_byte", "schema_id", "messages",
                          (F.coalesce(F.col("magic_byte") == 0, F.lit(False))

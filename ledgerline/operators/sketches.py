@@ -53,35 +53,39 @@ def approx_amount_quantiles(silver: DataFrame, accuracy: int = 10_000,
 
 
 def exact_amount_percentiles(silver: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Nearest-rank percentiles of amount per currency.
-
-    The p-th percentile is the smallest amount v with at least p% of the
-    group's amounts at or below v; the rank ``ceil(n * p / 100)`` is computed
-    in integers.  Amounts are first counted per (currency, amount).  Those
-    distinct amounts are then range-partitioned by (currency, amount) and
-    written once, so a hot currency spreads over many partitions; per
-    partition and currency the counts are summed into a small offsets table
-    (one row per partition a currency touches), and the cumulative count of
-    each amount is its partition's offset plus a running sum within that
-    partition.  No step holds a whole currency in one task.
+    """Nearest-rank percentiles of amount per currency."""
+    return exact_percentiles(_valid_amounts(silver), "currency", "amount", percents)
+
+
+def exact_percentiles(rows: DataFrame, key: str, value: str, percents: tuple[int, ...]) -> DataFrame:
+    """Row count ``n`` and nearest-rank percentiles of ``value`` per non-null ``key``.
+
+    The p-th percentile is the smallest value with at least p% of the
+    group's values at or below it; the rank ``ceil(n * p / 100)`` is computed
+    in integers.  Values are first counted per key.  Those distinct values are
+    then range-partitioned by key and value and written once, so a hot key
+    spreads over many partitions; per partition and key the counts are summed
+    into a small offsets table (one row per partition a key touches), and the
+    cumulative count of each value is its partition's offset plus a running sum
+    within that partition.  No step holds a whole key in one task.
     """
-    hist = _valid_amounts(silver).groupBy("currency", "amount").agg(F.count(F.lit(1)).alias("c"))
-    ranged = materialize(hist.repartitionByRange("currency", "amount")
+    hist = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("c"))
+    ranged = materialize(hist.repartitionByRange(key, value)
                          .withColumn("_pid", F.spark_partition_id()), "percentile-ranges")
-    parts = ranged.groupBy("currency", "_pid").agg(F.sum("c").alias("_pc"))
-    earlier = Window.partitionBy("currency").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy(key, "_pid").agg(F.sum("c").alias("_pc"))
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (parts.withColumn("_off", F.coalesce(F.sum("_pc").over(earlier), F.lit(0)))
-               .withColumn("n", F.sum("_pc").over(Window.partitionBy("currency")))
-               .select("currency", "_pid", "_off", "n"))
-    within = Window.partitionBy("currency", "_pid").orderBy("amount") \
+               .withColumn("n", F.sum("_pc").over(Window.partitionBy(key)))
+               .select(key, "_pid", "_off", "n"))
+    within = Window.partitionBy(key, "_pid").orderBy(value) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (ranged.join(offsets, ["currency", "_pid"])
+    cum = (ranged.join(offsets, [key, "_pid"])
            .withColumn("cum", F.col("_off") + F.sum("c").over(within)))
     aggs = []
     for p in percents:
         rank = F.expr(f"(n * {p} + 99) div 100")
-        aggs.append(F.min(F.when(F.col("cum") >= rank, F.col("amount"))).alias(f"p{p}"))
-    return cum.groupBy("currency").agg(F.max("n").cast("long").alias("n"), *aggs)
+        aggs.append(F.min(F.when(F.col("cum") >= rank, F.col(value))).alias(f"p{p}"))
+    return cum.groupBy(key).agg(F.max("n").cast("long").alias("n"), *aggs)
 
 
 def heavy_hitters(df: DataFrame, key: str, fraction: float = 0.01, counters: int = 2000) -> DataFrame:

@@ -7,18 +7,21 @@ returns the written table as read back by a plain reader.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.columns import utc_date
-from ledgerline.operators import merge, records, summaries
+from ledgerline.operators import landings, merge, records, summaries
 from ledgerline.plans import lake as stages
 from ledgerline.plans.silver_jobs import load_silver
 from ledgerline.plans.topic_jobs import load_messages, reader_schema, topic_of
 from ledgerline.schemas import DEFAULT_TOPIC, SILVER, TRANSACTION_FIELDS, TRANSACTION_SCHEMA_JSON
 from ledgerline.session import scratch_dir
 from ledgerline.sources import catalog
-from ledgerline.sources.tables import current_location, read_table, replace_table, table_pattern
+from ledgerline.sources.tables import current_location, read_table, replace_table, table_file, table_pattern
 from ledgerline.sources.topic import Topic, publish, read_topic
 from ledgerline.streaming import aggregates
 
@@ -110,14 +113,55 @@ def gold_catalog_register(spark: SparkSession, tables: str) -> DataFrame:
     return catalog.registered_summary(spark, names)
 
 
-def silver_by_event_date(spark: SparkSession, tables: str) -> DataFrame:
-    """Silver written partitioned by UTC event date, read back."""
-    path = f"{scratch_dir(spark, 'silver-by-date')}/silver"
-    silver = load_silver(spark, tables).withColumn("event_date", utc_date("event_timestamp"))
+def _copy_by_event_date(silver: DataFrame, path: str) -> DataFrame:
+    """Write silver rows partitioned by ``event_date`` and read them back."""
     # Rebalance (not repartition) so adaptive execution splits a date holding
     # many rows into several files instead of one task.
     silver.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
-    return spark.read.parquet(path).select(*SILVER.fieldNames(), "event_date")
+    # A copy whose dates are all null, or that is empty, does not tell the type.
+    return silver.sparkSession.read.schema(T.StructType([*SILVER.fields, T.StructField("event_date", T.DateType())])).parquet(path)
+
+
+def silver_by_event_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver written partitioned by UTC event date, read back."""
+    silver = load_silver(spark, tables).withColumn("event_date", utc_date("event_timestamp"))
+    return _copy_by_event_date(silver, f"{scratch_dir(spark, 'silver-by-date')}/silver")
+
+
+def silver_retention(spark: SparkSession, tables: str, days: int = 30,
+                     last_day: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Keep the ``days`` up to ``last_day``, and later ones, in a copy by date; count rows per date.
+
+    Rows without an event time are kept, as their age is unknown.
+    """
+    silver = load_silver(spark, tables).withColumn("event_date", utc_date("event_timestamp"))
+    recent = F.col("event_date").isNull() | (F.col("event_date") > F.lit(last_day - dt.timedelta(days=days)))
+    copy = _copy_by_event_date(silver.where(recent), f"{scratch_dir(spark, 'silver-retention')}/silver")
+    counts = [df.groupBy("event_date").agg(F.count("*").alias("n")).withColumn("copied", F.lit(copied))
+              for df, copied in ((silver, False), (copy, True))]
+    kept = F.coalesce(F.sum(F.when(F.col("copied"), F.col("n"))), F.lit(0))
+    return counts[0].union(counts[1]).groupBy("event_date").agg(
+        kept.alias("rows_kept"), (F.sum(F.when(~F.col("copied"), F.col("n"))) - kept).alias("rows_dropped"))
+
+
+def silver_missing_offsets(spark: SparkSession, tables: str) -> DataFrame:
+    """Ranges of topic messages that never reached silver, to replay exactly those."""
+    return landings.missing_offsets(read_table(spark, table_file(tables, "landed_transactions")))
+
+
+def late_row_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landing date and currency, rows that landed over an hour after their event."""
+    return landings.late_rows(read_table(spark, table_file(tables, "landed_transactions")))
+
+
+def undecodable_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Refine the topic's messages into silver and return those sent to quarantine instead."""
+    lake = stages.Lake(scratch_dir(spark, "quarantine"))
+    schema = reader_schema(spark, tables)
+    stages.land_bronze(spark, topic_of(tables), lake)
+    stages.refine_silver(spark, lake, schema)
+    stages.quarantine_undecodable(spark, lake, schema)
+    return spark.read.schema("topic string, partition int, offset bigint, value binary, reason string").parquet(lake.quarantine)
 
 
 def publish_topic(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ and profile them; decoding runs as an Arrow kernel on the executors.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import strip_header
@@ -149,11 +149,6 @@ def decode_with_writer_schema(spark: SparkSession, tables: str) -> DataFrame:
                                         keep=["topic", "partition", "offset"])
 
 
-def undecodable_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Topic messages routed to quarantine, with their reason."""
-    return records.quarantine_reasons(load_messages(spark, tables), reader_schema(spark, tables))
-
-
 def message_lateness_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per message date, how far event times lag message times."""
     decoded = records.decode_records(load_messages(spark, tables), reader_schema(spark, tables),
@@ -188,12 +183,13 @@ def stage_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
         F.count(F.when(all_null, 1)).alias("_undecodable"),
         F.count("transaction_id").alias("_ids"),
         F.grouping_id().alias("_set"))
-    out = sets.agg(
-        F.sum(F.when(F.col("_set") == 3, F.col("_rows"))).cast("long").alias("silver_rows"),
-        F.sum(F.when(F.col("_set") == 3, F.col("_undecodable"))).cast("long").alias("undecodable_rows"),
-        F.sum(F.when(F.col("_set") == 3, F.col("_ids"))).cast("long").alias("counted_ids"),
-        F.sum(F.when(F.col("_set") == 1, F.col("_ids"))).cast("long").alias("customer_total"),
-        F.sum(F.when(F.col("_set") == 2, F.col("_ids"))).cast("long").alias("currency_total"))
+
+    def total(grouping: int, c: str, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_set") == grouping, F.col(c))), F.lit(0)).cast("long").alias(name)
+
+    out = sets.agg(total(3, "_rows", "silver_rows"), total(3, "_undecodable", "undecodable_rows"),
+                   total(3, "_ids", "counted_ids"), total(1, "_ids", "customer_total"),
+                   total(2, "_ids", "currency_total"))
     out = out.select(bronze_rows.alias("bronze_rows"), "*")
     return out.withColumn("balanced", (F.col("bronze_rows") == F.col("silver_rows"))
                           & (F.col("customer_total") == F.col("counted_ids"))

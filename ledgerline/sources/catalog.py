@@ -17,16 +17,24 @@ def _quote(name: str) -> str:
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
     """Point catalog table ``name`` at the current files of ``path``.
 
-    The entry is created once and re-pointed on later calls, never duplicated.
+    The entry is created once and re-pointed on later calls, never duplicated;
+    it takes the columns of the current files.
     The location is a plain path: credentials come from the Hadoop
     configuration, never from the path.
     """
     authority = path.split("://", 1)[1].split("/", 1)[0] if "://" in path else ""
     if "@" in authority:
         raise ValueError("table locations must not carry credentials")
-    location = current_location(spark, path) if fmt == "parquet" else path
+    location = path if fmt == "delta" else current_location(spark, path)
     q = _quote(name)
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.table(name).schema != spark.read.format(fmt).load(location).schema:
+        # New columns need a new entry; dropping an external one removes no files.
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table, which this does not replace")
+        spark.sql(f"DROP TABLE {q}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {q}")
     else:

@@ -149,7 +149,7 @@ def test_writer_schema_decoding_matches_plain_decoder(spark, sf_small, messages,
 
 def test_quarantine_and_reconciliation(spark, sf_small, messages, registry):
     v1 = _fields(registry[1][1])
-    bad = {(r.partition, r.offset): r.reason for r in topic_jobs.undecodable_quarantine(spark, sf_small).collect()}
+    bad = {(r.partition, r.offset): r.reason for r in lake_jobs.undecodable_quarantine(spark, sf_small).collect()}
     for m in messages:
         v, key = m["value"], (m["partition"], m["offset"])
         if v is None:
