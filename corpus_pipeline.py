@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ledgerline.llm import decontaminate, lines, near_duplicates, packing, quality
 from ledgerline.sources.tables import materialize, table_file
 
+#: Documents that share this much of their shingles, in percent, are copies.
+COPY_PERCENT = 80
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents within the quality limits of their language and source."""
@@ -26,7 +29,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    copies = near_duplicates.near_duplicates(docs, COPY_PERCENT).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -22,6 +22,7 @@ documents are not compared pair by pair:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,13 +35,18 @@ from ledgerline.llm.components import components
 from ledgerline.sources.tables import materialize, table_file
 
 SHINGLE = 5
-#: At a similarity of 0.85 a pair misses all bands with a probability of 1e-6.
-BANDS = 24
 ROWS = 5
+#: Largest probability that a pair of the smallest similarity misses all bands.
+MISSED = 1e-6
 #: Smallest similarity of a link, in percent.
 MIN_PERCENT = 85
 
 
+def enough_bands(min_percent: int, rows: int = ROWS) -> int:
+    """How many bands find a pair of ``min_percent`` similarity, but for :data:`MISSED`."""
+    return math.ceil(math.log(MISSED) / math.log1p(-(min(min_percent, 99) / 100) ** rows))
+
+
 def shingles(column: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
     """The sorted set of shingle hashes of each text.
 
@@ -138,7 +144,7 @@ def _linked(min_percent: int) -> Column:
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, size: int = SHINGLE,
-                    bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+                    bands: int | None = None, rows: int = ROWS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each document.
 
     Documents are linked if their shingle sets share at least ``min_percent``
@@ -146,9 +152,10 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, size: int =
     one document of each component is kept.  A text that is null, empty or
     without words is linked with nothing.  Rows that repeat an id count as one
     document with several texts; rows without an id are returned alone, with a
-    null component, and kept.  Only ``doc_id`` and ``text`` are read.
+    null component, and kept.  Only ``doc_id`` and ``text`` are read.  Without
+    ``bands``, there are as many as ``min_percent`` needs.
     """
-    known = materialize(_sketches(docs, size, bands, rows), "document-sketches")
+    known = materialize(_sketches(docs, size, bands or enough_bands(min_percent, rows), rows), "document-sketches")
     found = known.where("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = found.groupBy("n_shingles", "sum", "xor").agg(
         F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
