@@ -98,13 +98,25 @@ _LOOKS = dict(zip("АВЕКМНОРСТУХаеорсухіјѕԁԛԝ" "ΑΒΕΖ
 _ODD = re.compile(r"[Ͱ-ԯ٠-٩۰-۹․①-⓿﹒﹫！-～"
                   r"\U0001D400-\U0001D7FF­​-‍⁠﻿]")
 _NUMBERS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"plus": "+"}
-_SPELLED = re.compile(r"\b(?:(?:" + "|".join(_NUMBERS) + r"|\+?[0-9])(?:[ ,.-]{1,2}|\b)){7,}", re.I)
+_UNIT = "(?:" + "|".join(_NUMBERS) + r"|\+?[0-9])"
+_BRACKETED = re.compile(r"(?:(?<!\s)\s+)?(?:\[\s*(at|dot|@|\.)\s*\]|\(\s*(at|dot|@|\.)\s*\)|\{\s*(at|dot|@|\.)\s*\})\s*", re.I)
+#: A dot that is spoken or in brackets.
+_DOT = r"(?:\s+dot\s+|\s*[\[({]\s*(?:dot|\.)\s*[\])}]\s*)"
+_SPOKEN_DOT = re.compile(_DOT, re.I)
+# The four numbers of an address, each of up to three digits.
+_OCTET = r"(?:[0-9]{1,3}|" + _UNIT + r"(?:[ -]?" + _UNIT + r"){0,2})"
+_SPOKEN_IP = re.compile(rf"\b{_OCTET}(?:(?:{_DOT}|\.){_OCTET}){{3}}\b", re.I)
+_NUMBER_DOT = re.compile(r"(?<=[0-9])\s+dot\s+(?=[0-9])", re.I)
+_SPELLED = re.compile(rf"\b(?:{_UNIT}(?:\s+dot\s+(?={_UNIT}\b)|[ ,.-]{{1,2}}|\b)){{7,}}", re.I)
 _NUMBER = re.compile("|".join(_NUMBERS) + "|[0-9+]", re.I)
-_ENDINGS = "com|org|net|edu|gov|info|io|co|uk|eu|de|fr|es"
-_BRACKETED = re.compile(r"\s*(?:\[\s*(at|dot|@|\.)\s*\]|\(\s*(at|dot|@|\.)\s*\)|\{\s*(at|dot|@|\.)\s*\})\s*", re.I)
-_SPOKEN = re.compile(r"(?<![^\s<(:])([A-Za-z0-9._%+-]+)(?:\s+at\s+|\s*@\s*)([A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+){0,3})"
-                     rf"(?:\s+dot\s+|\.)({_ENDINGS})\b", re.I)
-_HINT = re.compile(r"[\[({]\s*(?:at|dot|@|\.)\s*[\])}]|\sdot\s|(?:\b(?:" + "|".join(_NUMBERS) + r")\b[ ,.-]{1,2}){3}", re.I)
+# After a written dot, "at" is often just a word and the dot the end of a sentence.
+_ENDINGS = r"(?:com|org|net|edu|gov|info|(?-i:[a-z]{2}|[A-Z]{2}))"
+# An address has at most 64 characters before the "@" and 253 behind it, which bounds its parts.
+_LABELS = rf"[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+){{0,125}}"
+_SPOKEN = re.compile(
+    rf"(?<![^\s<(:])([A-Za-z0-9._%+-]++(?:{_DOT}[A-Za-z0-9._%+-]++){{0,31}}+)(?:"
+    rf"(?:\s*@\s+|\s*[\[({{]\s*(?:at|@)\s*[\])}}]\s*)({_LABELS}(?:{_DOT}[a-z]{{2,}}|\.(?:{_ENDINGS}|(?-i:[a-z]{{2,}}))))"
+    rf"|(?:\s+at\s+(?!(?:the|an?|this|that|each|every|polka)\s)|\s*@)({_LABELS}(?:{_DOT}[a-z]{{2,}}|\.{_ENDINGS})))\b", re.I)
 
 
 def _plain_letter(m: re.Match) -> str:
@@ -120,8 +132,13 @@ def _plain_letter(m: re.Match) -> str:
 
 
 def _spoken_address(m: re.Match) -> str:
-    domain = re.sub(r"\s+dot\s+", ".", f"{m[2]}.{m[3]}", flags=re.I)
-    return f"{m[1]}@{domain}"
+    return _SPOKEN_DOT.sub(".", f"{m[1]}@{m[2] or m[3]}")
+
+
+def _spoken_ip(m: re.Match) -> str:
+    if not _SPOKEN_DOT.search(m[0]):
+        return m[0]
+    return "".join(_NUMBERS.get(x.lower(), x) for x in re.findall(_NUMBER.pattern + r"|\.", _SPOKEN_DOT.sub(".", m[0]), re.I))
 
 
 def _spelled_number(m: re.Match) -> str:
@@ -131,18 +148,32 @@ def _spelled_number(m: re.Match) -> str:
     return f"{number} " if m[0][-1].isspace() else number
 
 
+# Parts that each match of a transducer holds.  They begin with rare characters, so clean text is searched fast.
+_MARK = r"[\s\[({](?:dot\s|(?<=[\[({])\s*(?:at|dot|@|\.)\s*[\])}])"
+_HAS_MARK = re.compile(_MARK, re.I)
+_HAS_DIGITS = re.compile(rf"[\s,.+-](?:(?:{'|'.join(_NUMBERS)}|[0-9])[\s,.+-]+(?:dot\s+\+?)?){{3}}", re.I)
+_HAS_AT = re.compile(r"[\s@](?:(?<=@)|at\s+[a-z0-9-]+\.[a-z0-9-])", re.I)
+
+#: Parts of which a text needs one, what the transducer replaces, and by what.
+_CHAIN = [
+    ((_ODD,), _ODD, _plain_letter),
+    ((_HAS_MARK,), _SPOKEN_IP, _spoken_ip),
+    ((_HAS_MARK,), _NUMBER_DOT, lambda m: "."),
+    ((_HAS_DIGITS,), _SPELLED, _spelled_number),
+    ((_HAS_AT, _HAS_MARK), _SPOKEN, _spoken_address),
+    ((_HAS_MARK,), _BRACKETED, lambda m: "@" if (m[1] or m[2] or m[3]).lower() in ("at", "@") else "."),
+]
+
+
 def disguised(text: str) -> dict[str, list[Span]]:
     """Personal data that only the plain reading of the text shows."""
-    odd = _ODD.search(text)
-    if not odd and not _HINT.search(text):
+    r = None
+    for parts, pattern, output in _CHAIN:
+        now = r.text if r else text
+        if any(part.search(now) for part in parts) and pattern.search(now):
+            r = transduce(r or Reading(text, list(range(len(text))), list(range(1, len(text) + 1))), pattern, output)
+    if r is None:
         return {}
-    places = range(len(text))
-    r = Reading(text, list(places), [i + 1 for i in places])
-    if odd:
-        r = transduce(r, _ODD, _plain_letter)
-    r = transduce(r, _SPELLED, _spelled_number)
-    r = transduce(r, _BRACKETED, lambda m: "@" if (m[1] or m[2] or m[3]).lower() in ("at", "@") else ".")
-    r = transduce(r, _SPOKEN, _spoken_address)
     found = {}
     for kind, spans in find(r.text).items():
         found[kind] = []

@@ -49,6 +49,46 @@ def test_disguised_finds_map_back_to_the_source():
         assert not [s for s in more[kind] if s in base[kind]]
 
 
+def test_a_single_disguise_is_enough():
+    cases = {
+        "ask jane @ example.com": ("email", "jane @ example.com"),
+        "ask jane at example.com": ("email", "jane at example.com"),
+        "ask jane at example dot ca now": ("email", "jane at example dot ca"),
+        "ask jane dot doe at mail dot example dot museum.": ("email", "jane dot doe at mail dot example dot museum"),
+        "ask jane [at] example [dot] museum": ("email", "jane [at] example [dot] museum"),
+        "call 4 one 5 five 5 5 five 0 one 9": ("phone", "4 one 5 five 5 5 five 0 one 9"),
+        "call four one five dot five five five dot zero one zero zero dot the": (
+            "phone", "four one five dot five five five dot zero one zero zero"),
+        "call +1 415 dot 555 dot 0100": ("phone", "+1 415 dot 555 dot 0100"),
+        "host 192 dot 168 dot 0 dot 1 is up": ("ip", "192 dot 168 dot 0 dot 1"),
+        "host one nine two dot one six eight dot zero dot one": ("ip", "one nine two dot one six eight dot zero dot one"),
+        "host 192[.]168[.]0[.]1": ("ip", "192[.]168[.]0[.]1"),
+    }
+    for text, (kind, source) in cases.items():
+        more = pii.detect(text)[1]
+        assert [(k, text[a:b]) for k, spans in more.items() for a, b in spans] == [(kind, source)], (text, more)
+
+
+def test_fast_search_skips_no_match():
+    rng = random.Random(4)
+    parts = ["one", "5", "+", "plus", " ", " ", " ", "  ", ", ", "-", ".", " dot ", "[.]", " ( dot ) ", " at ", "@", " @ ", "{at}", "\n", "jane", "de", "12"]
+    found = 0
+    for _ in range(60_000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(2, 16)))
+        for needed, pattern, _output in pii._CHAIN:
+            if pattern.search(text):
+                found += 1
+                # A written address of numbers needs no other reading.
+                assert any(p.search(text) for p in needed) or pattern is pii._SPOKEN_IP, (pattern.pattern, text)
+    assert found > 1000
+
+
+def test_words_that_look_like_a_disguise_stay_alone():
+    for text in ("look at the dot matrix", "we arrived at home.The door was open", "it is 3 dot 5 or 4 dot 1", "thanks @john.smith",
+                 "error at java.lang.String", "1 2 3 4 5 6 7 8 9 10"):
+        assert not any(pii.detect(text)[1].values()), text
+
+
 def test_clean_text_and_plain_finds_stay_alone():
     for text in ("look at the polka dot dress", "meet at noon. dot the i", "one two three four", "Он пришёл в дом", "f(at) and x[.]",
                  "one, two, three and four or five", "jane@example.com at home dot", ""):
