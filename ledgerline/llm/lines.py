@@ -25,7 +25,8 @@ from ledgerline.sources.tables import materialize, table_file
 
 #: Most edits between two lines that count as one.
 EDITS = 2
-#: Shorter lines are too common to say anything about their origin.
+#: Shorter lines are too common to say anything about their origin, and a few
+#: edits make another line of them: they are alike only if they are equal.
 MIN_CHARS = 20
 
 
@@ -135,6 +136,8 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """The class of each line of at least ``min_chars`` characters.
 
+    Lines of less than :data:`MIN_CHARS` are in one class only if they are equal.
+
     Returns ``doc_id``, ``line`` (its number from 0), ``class_doc_id`` and
     ``class_line`` (where the class occurs first), ``n_links`` (different lines
     within ``edits``) and ``kept`` (whether this is that first place).  Null
@@ -147,7 +150,7 @@ def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS
     distinct = materialize(lines.select(F.col("content").alias("line")).distinct().select(
         "line", F.length("line").alias("length"), F.monotonically_increasing_id().alias("line_id"),
         *(F.xxhash64(F.lit(k), "line").alias(f"name{k}") for k in (1, 2))), "distinct-lines")
-    links = materialize(similar_lines(distinct, edits), "line-links")
+    links = materialize(similar_lines(distinct.where(F.col("length") >= max(MIN_CHARS, edits + 1)), edits), "line-links")
     degree = links.select("a").union(links.select("b")).toDF("line_id").groupBy("line_id").agg(F.count("*").alias("n_links"))
     classes = (distinct.select("line_id", "name1", "name2")
                .join(components(links).withColumnRenamed("node", "line_id"), "line_id", "left")
@@ -177,5 +180,5 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int =
 
 
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """The class of near-equal lines that each line of each document belongs to."""
-    return line_classes(spark.read.parquet(table_file(tables, "documents")))
+    """The class of near-equal lines that each line of each document belongs to, however short it is."""
+    return line_classes(spark.read.parquet(table_file(tables, "documents")), min_chars=0)
