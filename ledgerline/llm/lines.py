@@ -133,6 +133,42 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _linked_lines(docs: DataFrame, edits: int, min_chars: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The place and name of each line, the different lines, and the pairs of these within ``edits``."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(
+        F.length("content") >= min_chars)
+    names = [F.xxhash64(F.lit(k), "content").alias(f"name{k}") for k in (1, 2)]
+    distinct = materialize(lines.select(F.col("content").alias("line")).distinct().select(
+        "line", F.length("line").alias("length"), F.monotonically_increasing_id().alias("line_id"),
+        *(F.xxhash64(F.lit(k), "line").alias(f"name{k}") for k in (1, 2))), "distinct-lines")
+    links = materialize(similar_lines(distinct.where(F.col("length") >= max(MIN_CHARS, edits + 1)), edits), "line-links")
+    return lines.select("doc_id", "line", *names), distinct, links
+
+
+def _near_kept(links: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line_id`` of lines to remove: each is linked to one that stays, and no two that stay are linked.
+
+    ``lines`` has the ``first`` place and the names of each linked line.  In
+    each pass, lines that precede all lines linked to them stay, and those
+    linked to them go.  The first pass goes by place; the others go by name,
+    which is as good as random, so that a long chain needs few passes.
+    """
+    a, b = (lines.select(F.col("line_id").alias(x), F.struct("first", "name1", "name2").alias(f"place_{x}"),
+                         F.struct("name1", "name2").alias(f"name_{x}")) for x in "ab")
+    left = materialize(links.select("a", "b").union(links.select("b", "a")).toDF("a", "b").join(a, "a").join(b, "b").select(
+        "a", "b", (F.col("place_a") < F.col("place_b")).alias("by_place"),
+        (F.col("name_a") < F.col("name_b")).alias("by_name")), "open-links")
+    gone, order = links.select(F.col("a").alias("line_id")).limit(0), "by_place"
+    while not left.isEmpty():
+        stay = left.groupBy("a").agg(F.bool_and(order).alias("stays")).where("stays").select("a")
+        go = materialize(left.join(stay, "a", "left_semi").select(F.col("b").alias("line_id")).distinct(), "near-kept-lines")
+        gone = gone.union(go)
+        for end in "ab":
+            left = left.join(go.withColumnRenamed("line_id", end), end, "left_anti")
+        left, order = materialize(left.select("a", "b", "by_place", "by_name"), "open-links"), "by_name"
+    return gone
+
+
 def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """The class of each line of at least ``min_chars`` characters.
 
@@ -144,20 +180,14 @@ def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS
     texts have no lines; a null id sorts first.  Only ``doc_id`` and ``text``
     are read.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(
-        F.length("content") >= min_chars)
-    names = [F.xxhash64(F.lit(k), "content").alias(f"name{k}") for k in (1, 2)]
-    distinct = materialize(lines.select(F.col("content").alias("line")).distinct().select(
-        "line", F.length("line").alias("length"), F.monotonically_increasing_id().alias("line_id"),
-        *(F.xxhash64(F.lit(k), "line").alias(f"name{k}") for k in (1, 2))), "distinct-lines")
-    links = materialize(similar_lines(distinct.where(F.col("length") >= max(MIN_CHARS, edits + 1)), edits), "line-links")
+    lines, distinct, links = _linked_lines(docs, edits, min_chars)
     degree = links.select("a").union(links.select("b")).toDF("line_id").groupBy("line_id").agg(F.count("*").alias("n_links"))
     classes = (distinct.select("line_id", "name1", "name2")
                .join(components(links).withColumnRenamed("node", "line_id"), "line_id", "left")
                .join(degree, "line_id", "left")
                .select("name1", "name2", F.coalesce("component", "line_id").alias("class"),
                        F.coalesce("n_links", F.lit(0)).alias("n_links")))
-    members = materialize(lines.select("doc_id", "line", *names).join(classes, ["name1", "name2"])
+    members = materialize(lines.join(classes, ["name1", "name2"])
                           .select("doc_id", "line", "class", "n_links"), "line-members")
     first = members.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     return members.join(first, "class").select(
@@ -166,12 +196,21 @@ def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs`` with only the first line of each class.
+    """``docs`` without the lines that are within ``edits`` of one that stays.
 
-    A document that loses all its text goes.  Rows without an id stay as they
+    Of equal lines the first stays.  A line goes only for one that is itself
+    near, not for one that a chain of further lines leads to.  A document that loses all its text goes.  Rows without an id stay as they
     are; other columns pass through.
     """
-    again = line_classes(docs, edits, min_chars).where("NOT kept AND doc_id IS NOT NULL").groupBy(
+    lines, distinct, links = _linked_lines(docs, edits, min_chars)
+    lines, names = materialize(lines, "line-places"), ["name1", "name2"]
+    first = materialize(lines.groupBy(*names).agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")), "first-lines")
+    linked = links.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    linked = materialize(distinct.select("line_id", *names).join(linked, "line_id", "left_semi").join(first, names), "linked-lines")
+    gone = linked.join(_near_kept(links, linked), "line_id", "left_semi").select(*names, F.lit(True).alias("gone"))
+    again = first.join(gone, names, "left").where("gone OR n > 1")
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("line") == F.col("first.line"))
+    again = lines.join(again, names).where(F.col("doc_id").isNotNull() & (F.col("gone").isNotNull() | ~is_first)).groupBy(
         F.col("doc_id").alias("_of")).agg(F.collect_set("line").alias("_lines"))
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i))
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
