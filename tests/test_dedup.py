@@ -164,7 +164,7 @@ def test_micro_batch_stream_agrees_with_batch_on_ordered_input(spark, tmp_path):
         spark.createDataFrame([(k, _at(s), v) for k, s, v in rows[lo:hi]], DDL) \
             .coalesce(1).write.mode("append").parquet(src)
         stream = spark.readStream.schema(DDL).option("maxFilesPerTrigger", 1).parquet(src)
-        dedup_ttl_to_table(stream, "k", "t", out, ckpt, 3600, allowed_lateness_seconds=10 ** 6)
+        dedup_ttl_to_table(stream, "k", "t", out, ckpt, 3600)
     got = sorted(((r.k, _secs(r.t), r.v) for r in read_admitted(spark, out, ["k", "t", "v"]).collect()),
                  key=_key)
     assert got == _run(spark, rows)
@@ -181,6 +181,26 @@ def test_micro_batch_stream_keeps_late_rows_of_new_keys(spark, tmp_path):
     assert {("a", 90_000), ("b", 5), (None, 1), ("c", 40_000)} <= got and ("a", 91_000) not in got
 
 
+def test_micro_batch_stream_accounts_for_offers_out_of_order(spark, tmp_path):
+    from ledgerline.streaming.dedup_batches import dedup_ttl_to_table, read_admitted
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    hour = 3600
+    deliveries = [
+        ([10 * hour], [10 * hour]),
+        ([5 * hour], [5 * hour]),  # five hours older than the admission: not its repeat
+        ([5 * hour + 600, 5 * hour - 600], []),  # within an hour of what has gone out, on both sides
+        ([100 * hour], [100 * hour]),
+        ([10 * hour + 600, 9 * hour, 11 * hour], [9 * hour, 11 * hour]),  # days late, and still judged
+        ([9 * hour - 1, 7 * hour, 7 * hour + 1800, 8 * hour], [7 * hour, 8 * hour]),
+    ]
+    seen = []
+    for given, admitted in deliveries:
+        spark.createDataFrame([("a", _at(s), 1.0) for s in given], DDL).coalesce(1).write.mode("append").parquet(src)
+        dedup_ttl_to_table(spark.readStream.schema(DDL).parquet(src), "k", "t", out, ckpt, hour)
+        seen += admitted
+        assert sorted(_secs(r.t) for r in read_admitted(spark, out, ["k", "t"]).collect()) == sorted(seen)
+
+
 def test_composite_keys(spark):
     ddl = "a string, b int, t timestamp, v double"
     rows = [("x", 1, _at(0), 1.0), ("x", 1, _at(100), 1.0), ("x", 2, _at(100), 1.0),

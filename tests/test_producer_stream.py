@@ -62,3 +62,59 @@ def test_batch_publishing_continues_offsets_without_rescanning(spark, tmp_path):
     first = spark.read.parquet(topic.path).where("batch_id = 0").agg(F.max("offset")).first()[0]
     second = spark.read.parquet(topic.path).where("batch_id = 1").agg(F.min("offset")).first()[0]
     assert first < nxt <= second
+
+
+def test_receipts_name_the_place_of_each_message(spark, tmp_path):
+    from ledgerline.streaming.producer import deliveries, read_receipts
+    src, work = str(tmp_path / "offers"), str(tmp_path / "work")
+    topic = Topic(path=str(tmp_path / "topic"))
+    for lo, hi in ((0, 60), (60, 61), (61, 200)):
+        rows = [_offer(f"t{i}", f"user-{i}" if i % 9 else "guest", i) for i in range(lo, hi)]
+        spark.createDataFrame(rows + rows[:3], OFFER).repartition(3).write.mode("append").parquet(src)
+        run_producer(spark.readStream.schema(OFFER).parquet(src), topic, work, TRANSACTION_SCHEMA_JSON)
+
+    receipts = {(r.partition, r.offset): (r.transaction_id, r.offered_at) for r in read_receipts(spark, work).collect()}
+    assert sorted(t for t, _ in receipts.values()) == sorted(f"t{i}" for i in range(200) if i % 9)
+    found = records.decode_records(read_topic(spark, topic), TRANSACTION_SCHEMA_JSON, keep=["partition", "offset"])
+    assert {(r.partition, r.offset): r.record.transaction_id for r in found.collect()} == \
+        {place: t for place, (t, _) in receipts.items()}
+    taken = {r.partition: r.messages for r in deliveries(spark, work).collect()}
+    assert len(taken) > 1
+    for partition, n in taken.items():  # no gaps
+        assert sorted(o for p, o in receipts if p == partition) == list(range(n))
+
+
+def test_a_batch_that_failed_after_publishing_gives_the_same_receipts(spark, tmp_path, monkeypatch):
+    import pytest
+    from ledgerline.streaming import producer
+    src, work = str(tmp_path / "offers"), str(tmp_path / "work")
+    topic = Topic(path=str(tmp_path / "topic"))
+    spark.createDataFrame([_offer(f"t{i}", "user-1", i) for i in range(50)], OFFER).write.parquet(src)
+
+    def run():
+        run_producer(spark.readStream.schema(OFFER).parquet(src), topic, work, TRANSACTION_SCHEMA_JSON)
+
+    def broken(self, *args):
+        raise RuntimeError("lost the executor")
+
+    with monkeypatch.context() as m:
+        m.setattr(producer.AdmissionLog, "add", broken)
+        with pytest.raises(Exception):
+            run()
+    before = sorted(map(tuple, producer.read_receipts(spark, work).collect()))
+    assert len(before) == 50 and read_topic(spark, topic).count() == 50
+    run()
+    assert sorted(map(tuple, producer.read_receipts(spark, work).collect())) == before
+    assert read_topic(spark, topic).select("partition", "offset").distinct().count() == 50
+    assert read_topic(spark, topic).count() == 50
+
+
+def test_numbering_continues_an_existing_topic(spark, tmp_path):
+    from ledgerline.sources.topic import place_messages, publish, topic_ends
+    topic = Topic(path=str(tmp_path / "topic"))
+    messages = spark.createDataFrame([(bytes([i % 5]), i) for i in range(300)], "value binary, n int")
+    for _ in range(2):
+        publish(place_messages(messages, topic_ends(spark, topic)), topic)
+    for part in range(12):
+        offsets = sorted(r.offset for r in read_topic(spark, topic).where(F.col("partition") == part).collect())
+        assert offsets == list(range(len(offsets))) and len(offsets) > 2
