@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--bootstrap-servers", help="Kafka brokers, when the topic is on Kafka")
         p.add_argument("--schema", help="reader schema (.avsc)")
         p.add_argument("--rebuild", action="store_true", help="silver: re-derive from all of bronze")
+        p.add_argument("--format", default="parquet", help="format of all tables of the lake")
         p.add_argument("--register", action="store_true", help="gold: register tables in the catalog")
     produce = sub.add_parser("produce")
     produce.add_argument("--offers", required=True, help="folder that offered records arrive in (Parquet)")
@@ -75,7 +76,7 @@ def main(argv: list[str] | None = None) -> None:
         fn = getattr(importlib.import_module(f"ledgerline.plans.{module}"), func)
         print(replace_table(fn(spark, args.tables), args.out))
         return
-    lake = stages.Lake(args.lake)
+    lake = stages.Lake(args.lake, args.format)
     if args.command == "refresh":
         stages.refresh(spark, _topic(args), lake, _schema(args))
     elif args.command == "bronze":

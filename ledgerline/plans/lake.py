@@ -3,11 +3,16 @@
 Layout under one root (any Hadoop file system URI)::
 
     bronze/transactions            raw envelopes, appended by a file-sink stream
-    silver/transactions/<gen>      typed rows: ``streamed`` appended by a file-sink
-                                   stream, ``adopted`` copied once from an
-                                   existing table; a rebuild starts a new
+    bronze/rewritten/<gen>         bronze since rows were erased from it: ``kept``
+                                   rows, where each topic partition had ``ended``,
+                                   and ``streamed`` ones that landed since
+    silver/transactions/<gen>      typed rows: ``streamed...`` appended by a file-sink
+                                   stream (one part per generation of bronze),
+                                   ``kept`` ones refined before a rewrite,
+                                   ``adopted`` ones copied once from an existing
+                                   table; a rebuild or an erasure starts a new
                                    generation
-    quarantine/transactions        undecodable messages with a reason (stream)
+    quarantine/transactions        undecodable messages with a reason (stream, in parts like silver)
     gold/customer_spending_summary replaced on each refresh (versioned)
     gold/currency_stats            replaced on each refresh (versioned)
     _checkpoints/<stage>           stream progress
@@ -16,20 +21,27 @@ Bronze and silver are incremental: each run handles only new input and
 commits to its checkpoint; a rerun without new input adds nothing.  Gold is a
 recompute over all silver rows, written as new versions so that a failed
 write leaves the previous gold whole.
+
+All tables of a lake have one format, Parquet unless told otherwise.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators import records, summaries
-from ledgerline.schemas import ENVELOPE, SILVER, parse_record_schema
+from ledgerline.schemas import ENVELOPE, ENVELOPE_COLUMNS, SILVER, SILVER_COLUMNS, parse_record_schema
 from ledgerline.sources import catalog
 from ledgerline.sources.tables import (
     COMMITS,
     _fs,
+    children,
     committed_versions,
     materialize,
     next_version,
@@ -43,19 +55,28 @@ from ledgerline.streaming.runner import run_to_table
 CUSTOMER_TABLE = "customer_spending_summary"
 STREAMED = "streamed"
 ADOPTED = "adopted"
+KEPT = "kept"
+ENDED = "ended"
+QUARANTINE = T.StructType([*[ENVELOPE[c] for c in ("topic", "partition", "offset", "value")],
+                           T.StructField("reason", T.StringType())])
 CURRENCY_TABLE = "currency_stats"
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Paths of one lake."""
+    """Paths of one lake, and the format of its tables."""
 
     root: str
+    fmt: str = "parquet"
 
     @property
     def bronze(self) -> str:
         return f"{self.root}/bronze/transactions"
 
+    @property
+    def bronze_rewritten(self) -> str:
+        return f"{self.root}/bronze/rewritten"
+
     @property
     def silver_root(self) -> str:
         return f"{self.root}/silver/transactions"
@@ -76,37 +97,71 @@ class Lake:
         return f"{self.root}/_checkpoints/{stage}"
 
 
+def read_part(spark: SparkSession, lake: Lake, path: str, schema: T.StructType, streaming: bool = False,
+          max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = (spark.readStream if streaming else spark.read).schema(schema).format(lake.fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)
+
+
+def commit_generation(spark: SparkSession, root: str, generation: str) -> None:
+    """Make a generation current; creating the marker is atomic."""
+    fs, marker = _fs(spark, f"{root}/{COMMITS}/{generation}")
+    fs.create(marker, False).close()
+
+
 # ---------------------------------------------------------------- bronze
 
+def bronze_generation(spark: SparkSession, lake: Lake) -> str | None:
+    """The current generation of bronze; None until rows have been erased from it."""
+    versions = committed_versions(spark, lake.bronze_rewritten)
+    return versions[-1] if versions else None
+
+
+def _landing_folder(lake: Lake, generation: str | None) -> str:
+    return f"{lake.bronze_rewritten}/{generation}/{STREAMED}" if generation else lake.bronze
+
+
 def land_bronze(spark: SparkSession, topic: Topic, lake: Lake, max_batches: int | None = None,
                 max_files_per_trigger: int | None = None,
                 max_offsets_per_trigger: int | None = None) -> None:
     """Append new topic messages to bronze, unchanged and unpartitioned."""
     stream = read_topic(spark, topic, streaming=True, max_files_per_trigger=max_files_per_trigger,
                         max_offsets_per_trigger=max_offsets_per_trigger)
-    run_to_table(stream, lake.bronze, lake.checkpoint("bronze"), max_batches=max_batches)
+    generation = bronze_generation(spark, lake)
+    if generation:
+        # A rewritten table takes what lies behind the messages that it had, erased ones included.
+        ended = spark.read.parquet(f"{lake.bronze_rewritten}/{generation}/{ENDED}")  # a row per topic partition
+        stream = (stream.join(F.broadcast(ended), ["topic", "partition"], "left")
+                  .where(F.col("ended_at").isNull() | (F.col("offset") > F.col("ended_at"))).select(*ENVELOPE_COLUMNS))
+    run_to_table(stream, _landing_folder(lake, generation),
+                 lake.checkpoint(f"bronze-{generation}" if generation else "bronze"), lake.fmt, max_batches=max_batches)
 
 
 def read_bronze(spark: SparkSession, lake: Lake, streaming: bool = False,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bronze rows; as a stream, only those appended since the reader's checkpoint."""
-    if not streaming:
-        return spark.read.schema(ENVELOPE).parquet(lake.bronze)
-    reader = spark.readStream.schema(ENVELOPE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(lake.bronze)
+    """Bronze rows; as a stream, only those appended since the reader's checkpoint.
+
+    A stream starts behind the rows that an erasure has kept: they were refined before.
+    """
+    generation = bronze_generation(spark, lake)
+    landed = _landing_folder(lake, generation)
+    if streaming:
+        return read_part(spark, lake, landed, ENVELOPE, True, max_files_per_trigger)
+    rows = read_part(spark, lake, landed, ENVELOPE)
+    return _kept_bronze(spark, lake).unionByName(rows) if generation else rows
 
 
-# ---------------------------------------------------------------- silver
+def _kept_bronze(spark: SparkSession, lake: Lake) -> DataFrame | None:
+    generation = bronze_generation(spark, lake)
+    return read_part(spark, lake, f"{lake.bronze_rewritten}/{generation}/{KEPT}", ENVELOPE) if generation else None
 
-def _new_generation(spark: SparkSession, lake: Lake) -> str:
-    return next_version(spark, lake.silver_root, prefix="g")
 
+# ---------------------------------------------------------------- silver
 
-def _commit_generation(spark: SparkSession, lake: Lake, generation: str) -> None:
-    fs, marker = _fs(spark, f"{lake.silver_root}/{COMMITS}/{generation}")
-    fs.create(marker, False).close()
+def new_generation(spark: SparkSession, lake: Lake) -> str:
+    return next_version(spark, lake.silver_root, prefix="g")
 
 
 def silver_generation(spark: SparkSession, lake: Lake) -> str | None:
@@ -115,6 +170,22 @@ def silver_generation(spark: SparkSession, lake: Lake) -> str | None:
     return versions[-1] if versions else None
 
 
+def _silver_part(spark: SparkSession, lake: Lake) -> str:
+    """The part of silver that the stream over the current generation of bronze appends to."""
+    of_bronze = bronze_generation(spark, lake)
+    return f"{STREAMED}-{of_bronze}" if of_bronze else STREAMED
+
+
+def _refine_into(spark: SparkSession, lake: Lake, schema_json: str, generation: str, skip: bool = False,
+                 max_batches: int | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Bring a silver generation up to date with bronze; ``skip`` marks the rows as read without adding them."""
+    stream = records.refine(read_bronze(spark, lake, streaming=True,
+                                        max_files_per_trigger=max_files_per_trigger), schema_json)
+    part = _silver_part(spark, lake)
+    run_to_table(stream.where(F.lit(False)) if skip else stream, f"{lake.silver_root}/{generation}/{part}",
+                 lake.checkpoint(f"silver/{generation}{part.removeprefix(STREAMED)}"), lake.fmt, max_batches=max_batches)
+
+
 def refine_silver(spark: SparkSession, lake: Lake, schema_json: str,
                   max_batches: int | None = None, max_files_per_trigger: int | None = None) -> str:
     """Decode new bronze rows and append them to the current silver generation.
@@ -126,31 +197,33 @@ def refine_silver(spark: SparkSession, lake: Lake, schema_json: str,
     generation = silver_generation(spark, lake)
     fresh = generation is None
     if fresh:
-        generation = _new_generation(spark, lake)
-    stream = records.refine(read_bronze(spark, lake, streaming=True,
-                                        max_files_per_trigger=max_files_per_trigger), schema_json)
-    run_to_table(stream, f"{lake.silver_root}/{generation}/{STREAMED}",
-                 lake.checkpoint(f"silver/{generation}"), max_batches=max_batches)
+        generation = new_generation(spark, lake)
+    _refine_into(spark, lake, schema_json, generation, max_batches=max_batches,
+                 max_files_per_trigger=max_files_per_trigger)
     if fresh:
-        _commit_generation(spark, lake, generation)
+        commit_generation(spark, lake.silver_root, generation)
     return generation
 
 
 def rebuild_silver(spark: SparkSession, lake: Lake, schema_json: str,
                    max_files_per_trigger: int | None = None) -> str:
-    """Re-derive all of silver from all of bronze into a new generation.
+    """Re-derive silver from all of bronze into a new generation.
 
-    Readers keep seeing the previous generation until the new one is complete
-    and committed; later incremental runs continue from the new generation's
-    checkpoint, which already covers all of bronze.
+    Rows adopted from an existing table have no messages in bronze and are
+    carried over.  Readers keep seeing the previous generation until the new
+    one is complete and committed; later incremental runs continue from the new
+    generation's checkpoint, which already covers all of bronze.
     """
     parse_record_schema(schema_json)
-    generation = _new_generation(spark, lake)
-    stream = records.refine(read_bronze(spark, lake, streaming=True,
-                                        max_files_per_trigger=max_files_per_trigger), schema_json)
-    run_to_table(stream, f"{lake.silver_root}/{generation}/{STREAMED}",
-                 lake.checkpoint(f"silver/{generation}"))
-    _commit_generation(spark, lake, generation)
+    previous, generation = silver_generation(spark, lake), new_generation(spark, lake)
+    if previous and ADOPTED in children(spark, f"{lake.silver_root}/{previous}"):
+        adopted = read_part(spark, lake, f"{lake.silver_root}/{previous}/{ADOPTED}", SILVER)
+        adopted.write.format(lake.fmt).save(f"{lake.silver_root}/{generation}/{ADOPTED}")
+    kept = _kept_bronze(spark, lake)
+    if kept is not None:
+        records.refine(kept, schema_json).write.format(lake.fmt).save(f"{lake.silver_root}/{generation}/{KEPT}")
+    _refine_into(spark, lake, schema_json, generation, max_files_per_trigger=max_files_per_trigger)
+    commit_generation(spark, lake.silver_root, generation)
     return generation
 
 
@@ -163,44 +236,52 @@ def quarantine_undecodable(spark: SparkSession, lake: Lake, schema_json: str,
     """
     parse_record_schema(schema_json)
     stream = records.quarantine_reasons(read_bronze(spark, lake, streaming=True), schema_json)
-    run_to_table(stream, lake.quarantine, lake.checkpoint("quarantine"), max_batches=max_batches)
+    of_bronze = _silver_part(spark, lake).removeprefix(STREAMED)
+    run_to_table(stream, f"{lake.quarantine}/{STREAMED}{of_bronze}", lake.checkpoint(f"quarantine{of_bronze}"), lake.fmt,
+                 max_batches=max_batches)
+
+
+def read_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
+    """All messages that could not be decoded, with their reason."""
+    parts = [read_part(spark, lake, f"{lake.quarantine}/{part}", QUARANTINE) for part in children(spark, lake.quarantine)]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], QUARANTINE)
 
 
-def adopt_silver(spark: SparkSession, lake: Lake, existing: DataFrame) -> str:
+def adopt_silver(spark: SparkSession, lake: Lake, existing: DataFrame, schema_json: str | None = None) -> str:
     """Start a lake's silver table from an existing silver table.
 
     The existing rows are copied once, in one batch, into the adopted part of
     a new generation; rows refined later are appended to its streamed part.
-    Batch readers see both parts.
+    Batch readers see both parts.  With a ``schema_json`` the table is taken to
+    cover what bronze holds by now, and only later messages are refined.
     """
-    generation = _new_generation(spark, lake)
-    existing.select(*SILVER.fieldNames()).write.mode("errorifexists") \
-        .parquet(f"{lake.silver_root}/{generation}/{ADOPTED}")
-    _commit_generation(spark, lake, generation)
+    generation = new_generation(spark, lake)
+    existing.select(*SILVER_COLUMNS).write.mode("errorifexists").format(lake.fmt) \
+        .save(f"{lake.silver_root}/{generation}/{ADOPTED}")
+    if schema_json:
+        _refine_into(spark, lake, schema_json, generation, skip=True)
+    commit_generation(spark, lake.silver_root, generation)
     return generation
 
 
 def read_silver(spark: SparkSession, lake: Lake, streaming: bool = False) -> DataFrame:
     """The current silver generation, as a batch or as a stream.
 
-    A stream covers the streamed part only: adopted rows are a fixed batch.
+    A stream covers the part that is being appended to: adopted and kept rows are fixed.
     """
     generation = silver_generation(spark, lake)
     if generation is None:
         raise FileNotFoundError(f"no silver table under {lake.silver_root}")
     base = f"{lake.silver_root}/{generation}"
     if streaming:
-        return spark.readStream.schema(SILVER).parquet(f"{base}/{STREAMED}")
-    parts = [p for p in (ADOPTED, STREAMED) if path_exists(spark, f"{base}/{p}")]
-    if not parts:
-        return spark.createDataFrame([], SILVER)
-    frames = [spark.read.schema(SILVER).parquet(f"{base}/{p}") for p in parts]
-    return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+        return read_part(spark, lake, f"{base}/{_silver_part(spark, lake)}", SILVER, True)
+    parts = [read_part(spark, lake, f"{base}/{part}", SILVER) for part in children(spark, base)]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], SILVER)
 
 
 # ------------------------------------------------------------------ gold
 
-def refresh_gold(silver: DataFrame, lake: Lake, fmt: str = "parquet") -> tuple[str, str]:
+def refresh_gold(silver: DataFrame, lake: Lake) -> tuple[str, str]:
     """Recompute both gold summaries over all silver rows and replace them.
 
     Silver is scanned once: both summaries come from one grouping-sets
@@ -210,21 +291,21 @@ def refresh_gold(silver: DataFrame, lake: Lake, fmt: str = "parquet") -> tuple[s
     """
     both = materialize(summaries.gold_summaries(silver), "gold-summaries")
     customer_df, currency_df = summaries.split_gold_summaries(both)
-    customer = replace_table(customer_df, lake.gold_customer, fmt)
-    currency = replace_table(currency_df, lake.gold_currency, fmt)
+    customer = replace_table(customer_df, lake.gold_customer, lake.fmt)
+    currency = replace_table(currency_df, lake.gold_currency, lake.fmt)
     return customer, currency
 
 
 def register_gold(spark: SparkSession, lake: Lake) -> list[str]:
     """Register both gold tables in the catalog; returns their names."""
-    catalog.register_table(spark, CUSTOMER_TABLE, lake.gold_customer)
-    catalog.register_table(spark, CURRENCY_TABLE, lake.gold_currency)
+    catalog.register_table(spark, CUSTOMER_TABLE, lake.gold_customer, lake.fmt)
+    catalog.register_table(spark, CURRENCY_TABLE, lake.gold_currency, lake.fmt)
     return [CUSTOMER_TABLE, CURRENCY_TABLE]
 
 
 def read_gold_customer(spark: SparkSession, lake: Lake) -> DataFrame:
     """The current customer summary in gold."""
-    return read_table(spark, lake.gold_customer)
+    return read_table(spark, lake.gold_customer, lake.fmt)
 
 
 # --------------------------------------------------------------- refresh

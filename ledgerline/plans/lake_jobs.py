@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.columns import utc_date
 from ledgerline.operators import landings, merge, records, summaries
+from ledgerline.plans import erasure
 from ledgerline.plans import lake as stages
+from ledgerline.plans.offer_jobs import publish_offers
 from ledgerline.plans.silver_jobs import load_silver
 from ledgerline.plans.topic_jobs import load_messages, reader_schema, topic_of
 from ledgerline.schemas import DEFAULT_TOPIC, SILVER, TRANSACTION_FIELDS, TRANSACTION_SCHEMA_JSON
@@ -161,7 +163,27 @@ def undecodable_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     stages.land_bronze(spark, topic_of(tables), lake)
     stages.refine_silver(spark, lake, schema)
     stages.quarantine_undecodable(spark, lake, schema)
-    return spark.read.schema("topic string, partition int, offset bigint, value binary, reason string").parquet(lake.quarantine)
+    return stages.read_quarantine(spark, lake)
+
+
+def customer_erasure(spark: SparkSession, tables: str, customers: tuple[int, ...] = (500,)) -> DataFrame:
+    """Erase customers from bronze, silver and gold; count the rows that went per table."""
+    lake, topic = stages.Lake(scratch_dir(spark, "customer-erasure")), topic_of(tables)
+    schema = reader_schema(spark, tables)
+    stages.land_bronze(spark, topic, lake)
+    stages.adopt_silver(spark, lake, load_silver(spark, tables), schema)
+    requests = spark.createDataFrame([(c,) for c in customers], "customer_id int")
+    return erasure.erase_customers(spark, topic, lake, schema, requests)
+
+
+def offers_to_gold(spark: SparkSession, tables: str, fmt: str = "orc") -> DataFrame:
+    """The whole lake from offered records to gold, in one table format; the customer summary by its name."""
+    work = scratch_dir(spark, "offers-to-gold")
+    lake, topic = stages.Lake(f"{work}/lake", fmt), Topic(DEFAULT_TOPIC, path=f"{work}/topic")
+    publish_offers(spark, tables, topic, f"{work}/producer")
+    stages.refresh(spark, topic, lake, reader_schema(spark, tables))
+    stages.register_gold(spark, lake)
+    return spark.sql(f"SELECT * FROM {stages.CUSTOMER_TABLE}")
 
 
 def publish_topic(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,6 +14,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _format_of(spark: SparkSession, quoted: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted}").where("col_name = 'Provider'").select("data_type").collect()
+    return rows[0][0].lower() if rows else ""
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
     """Point catalog table ``name`` at the current files of ``path``.
 
@@ -28,8 +33,9 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     location = path if fmt == "delta" else current_location(spark, path)
     q = _quote(name)
     exists = spark.catalog.tableExists(name)
-    if exists and spark.table(name).schema != spark.read.format(fmt).load(location).schema:
-        # New columns need a new entry; dropping an external one removes no files.
+    if exists and (_format_of(spark, q) != fmt.lower()
+                   or spark.table(name).schema != spark.read.format(fmt).load(location).schema):
+        # New columns or another format need a new entry; dropping an external one removes no files.
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is a managed table, which this does not replace")
         spark.sql(f"DROP TABLE {q}")

@@ -52,6 +52,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder, in order; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, so that a stream can watch it before it has files."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
     """Names of the committed versions of a replaced table, oldest first.
 
@@ -86,9 +98,7 @@ def current_location(spark: SparkSession, path: str) -> str:
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Snapshot scan: the whole current content of a table, as one batch."""
-    if fmt == "parquet":
-        return spark.read.parquet(current_location(spark, path))
-    return spark.read.format(fmt).load(path)
+    return spark.read.format(fmt).load(path if fmt == "delta" else current_location(spark, path))
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -113,5 +113,5 @@ def test_quarantine_stage_lands_each_undecodable_message_once(spark, tmp_path):
     stages.land_bronze(spark, topic, lake)
     stages.quarantine_undecodable(spark, lake, TRANSACTION_SCHEMA_JSON)
     stages.quarantine_undecodable(spark, lake, TRANSACTION_SCHEMA_JSON)  # idle rerun
-    got = sorted(r.reason for r in spark.read.parquet(lake.quarantine).collect())
+    got = sorted(r.reason for r in stages.read_quarantine(spark, lake).collect())
     assert got == ["null_value", "too_short", "undecodable"]
