@@ -105,7 +105,7 @@ def run_producer(offers: DataFrame, topic: Topic, work: str, schema_json: str, s
 
 def read_receipts(spark: SparkSession, work: str) -> DataFrame:
     """The receipts of all runs: one row per delivered message."""
-    return spark.read.schema(RECEIPT).parquet(f"{work}/receipts")
+    return spark.read.schema(RECEIPT).parquet(f"{work}/receipts").select(*RECEIPT.fieldNames())
 
 
 def deliveries(spark: SparkSession, work: str) -> DataFrame:

@@ -73,6 +73,7 @@ def test_receipts_name_the_place_of_each_message(spark, tmp_path):
         spark.createDataFrame(rows + rows[:3], OFFER).repartition(3).write.mode("append").parquet(src)
         run_producer(spark.readStream.schema(OFFER).parquet(src), topic, work, TRANSACTION_SCHEMA_JSON)
 
+    assert read_receipts(spark, work).columns == ["transaction_id", "offered_at", "topic", "partition", "offset"]
     receipts = {(r.partition, r.offset): (r.transaction_id, r.offered_at) for r in read_receipts(spark, work).collect()}
     assert sorted(t for t, _ in receipts.values()) == sorted(f"t{i}" for i in range(200) if i % 9)
     found = records.decode_records(read_topic(spark, topic), TRANSACTION_SCHEMA_JSON, keep=["partition", "offset"])
