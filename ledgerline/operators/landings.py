@@ -34,6 +34,26 @@ def missing_offsets(landed: DataFrame, block_bits: int = BLOCK_BITS) -> DataFram
         *place, (F.col("before") + 1).alias("first_missing"), (F.col("offset") - 1).alias("last_missing"), "passed_at")
 
 
+def missing_messages(messages: DataFrame, landed: DataFrame) -> DataFrame:
+    """The ``messages`` whose topic, partition and offset no row of ``landed`` has.
+
+    Offsets are first compared as bitmaps, one bit per message: stretches that
+    landed whole, nearly all of them as a rule, need no comparison row by row.
+    Unlike :func:`missing_offsets` this also finds messages before the first
+    and after the last one that landed.
+    """
+    place = ["topic", "partition"]
+
+    def stretches(rows: DataFrame, bits: str) -> DataFrame:
+        return (rows.groupBy(*place, F.bitmap_bucket_number("offset").alias("stretch"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias(bits)))
+
+    keys = [*place, "stretch"]
+    whole = stretches(messages, "sent").join(stretches(landed, "landed"), keys).where("sent = landed").select(*keys)
+    return (messages.withColumn("stretch", F.bitmap_bucket_number("offset")).join(whole, keys, "left_anti")
+            .join(landed.select(*place, "offset"), [*place, "offset"], "left_anti").select(*messages.columns))
+
+
 def late_rows(landed: DataFrame, allowance_seconds: int = 3600) -> DataFrame:
     """Rows, late rows and the exact 99th percentile of the lag per landing date and currency.
 

@@ -15,7 +15,7 @@ the same receipts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,16 @@ RECEIPT = T.StructType([
     T.StructField("offset", T.LongType()),
 ])
 
+COUNTS = ["offered", "invalid", "sent", "duplicates_blocked"]
+#: What the log of producer runs counts; a run takes the offers of five minutes.
+RUN_SECONDS = 300
+RUN = T.StructType([T.StructField("run_start", T.TimestampType()), *[T.StructField(c, T.LongType()) for c in COUNTS]])
+
+
+def _run_start(time_col: str) -> Column:
+    seconds = F.floor(F.unix_micros(time_col) / (RUN_SECONDS * 1_000_000)) * RUN_SECONDS
+    return F.timestamp_seconds(seconds).alias("run_start")
+
 
 def _ends_before(spark: SparkSession, topic: Topic, path: str, batch_id: int) -> DataFrame:
     """The next free offset of each topic partition before a batch.
@@ -53,8 +63,9 @@ def run_producer(offers: DataFrame, topic: Topic, work: str, schema_json: str, s
 
     ``work`` holds the checkpoint, the admissions, the quarantine
     (``quarantine``), the admitted offers (``admitted``), their receipts
-    (``receipts``), the messages per topic partition (``deliveries``) and the
-    per-batch report (``report``: offered, invalid, sent, duplicates_blocked).
+    (``receipts``), the messages per topic partition (``deliveries``), and the
+    counts of offered, invalid, sent and blocked offers per batch (``report``)
+    and per five minutes of offers (``runs``).
 
     A delivery that fails fails the run and leaves no receipt.  On Kafka the
     broker picks the offsets and Spark's sink does not tell them, so there are
@@ -93,12 +104,15 @@ def run_producer(offers: DataFrame, topic: Topic, work: str, schema_json: str, s
                                          schema_json, schema_id)
         deliver(encoded.select("transaction_id", "offered_at", "value"), batch_id)
         log.add(sent.select(F.col("transaction_id").alias("key"), F.unix_micros(TIME).alias("at_us")), batch_id)
-        counts = mapped.agg(F.count(F.lit(1)).alias("offered"),
-                            F.count(conform.REASON).alias("invalid"),
-                            F.count(F.when(F.col(conform.REASON).isNull(), 1)).alias("_valid"))
-        n_sent = sent.agg(F.count(F.lit(1))).scalar()
-        write_batch(counts.select("offered", "invalid", n_sent.alias("sent"),
-                                  (F.col("_valid") - n_sent).alias("duplicates_blocked")), report, batch_id)
+        # A blocked offer is a valid one that was not sent, so one pass over offers and sent messages counts all.
+        offered = mapped.select(_run_start(TIME), F.col(conform.REASON).isNotNull().alias("invalid"), F.lit(0).alias("sent"))
+        taken = sent.select(_run_start(TIME), F.lit(None).cast("boolean").alias("invalid"), F.lit(1).alias("sent"))
+        runs = offered.unionByName(taken).groupBy("run_start").agg(
+            F.count("invalid").alias("offered"), F.count_if("invalid").alias("invalid"), F.sum("sent").alias("sent"))
+        write_batch(runs.withColumn("duplicates_blocked", F.col("offered") - F.col("invalid") - F.col("sent")),
+                    f"{work}/runs", batch_id)
+        written = read_batch(spark, f"{work}/runs", batch_id, RUN)
+        write_batch(written.agg(*[F.sum(c).alias(c) for c in COUNTS]), report, batch_id)
 
     run_each_batch(offers, f"{work}/_checkpoint", handle, max_batches=max_batches)
 
@@ -112,3 +126,12 @@ def deliveries(spark: SparkSession, work: str) -> DataFrame:
     """How many messages each topic partition took over all runs."""
     return (spark.read.schema("topic string, partition int, messages bigint").parquet(f"{work}/deliveries")
             .groupBy("topic", "partition").agg(F.sum("messages").alias("messages")))
+
+
+def run_log(spark: SparkSession, work: str) -> DataFrame:
+    """Offers that were offered, invalid, sent and blocked in each five-minute run.
+
+    Offers of one run may have come in several batches.
+    """
+    return (spark.read.schema(RUN).parquet(f"{work}/runs").groupBy("run_start")
+            .agg(*[F.sum(c).alias(c) for c in COUNTS]))

@@ -19,10 +19,14 @@ def _finish(query, max_batches: int | None, poll_seconds: float = 0.2) -> None:
     if max_batches is None:
         query.awaitTermination()
     else:
+        first = None
         while query.isActive:
-            if len(query.recentProgress) >= max_batches:  # one progress entry per micro-batch
-                query.stop()
-                break
+            last = query.lastProgress  # only the newest entries are kept, so batches are told by their numbers
+            if last is not None:
+                first = query.recentProgress[0]["batchId"] if first is None else first
+                if last["batchId"] - first + 1 >= max_batches:
+                    query.stop()
+                    break
             time.sleep(poll_seconds)
     exc = query.exception()
     if exc is not None:

@@ -64,3 +64,33 @@ def test_registered_table_takes_new_columns(spark, tmp_path):
     register_table(spark, "landings_test_gold", path)
     assert [r.b for r in spark.sql("SELECT b FROM landings_test_gold ORDER BY b").collect()] == [0, 1, 2]
     spark.sql("DROP TABLE landings_test_gold")
+
+
+def test_replay_appends_exactly_what_is_missing(spark, tmp_path):
+    from ledgerline.operators import records
+    from ledgerline.plans.replay import IDENTITY, replay_missing
+    from ledgerline.schemas import TRANSACTION_SCHEMA_JSON
+    # Offsets around the ends of a stretch of bits; the last messages cannot be decoded.
+    offsets = [0, 1, 2, 32_767, 32_768, 32_769, 65_536, 65_537, 10 ** 12]
+    sent = spark.createDataFrame([(f"t{o}", 7, 1.0, "USD", o, p, o) for o in offsets for p in (0, 1)],
+                                 "transaction_id string, customer_id int, amount double, currency string, timestamp long, "
+                                 "partition int, offset long")
+    messages = records.encode_records(sent, TRANSACTION_SCHEMA_JSON, 1).selectExpr(
+        "'a' AS topic", "partition", "offset", "IF(offset < 65537, value, NULL) AS value")
+    messages = messages.union(messages.selectExpr("'b'", "partition", "offset", "value").where("partition = 0"))
+    silver = str(tmp_path / "silver")
+    decoded = records.decode_records(messages, TRANSACTION_SCHEMA_JSON, keep=IDENTITY)
+    whole = records.with_event_time(decoded.select(*IDENTITY, "record.*"))
+    whole.where("topic = 'a' AND (partition = 1 OR offset IN (1, 32768))").repartition(2).write.parquet(silver)
+
+    def rows(df):
+        return sorted(map(str, df.select(*whole.columns).collect()))
+
+    before = rows(spark.read.parquet(silver))
+    # A replay that was broken off has appended some of the messages.
+    whole.where("topic = 'b' AND offset < 3").write.mode("append").parquet(silver)
+    added = replay_missing(spark, messages, silver, TRANSACTION_SCHEMA_JSON)
+    assert added.count() == 27 - 9 - 2 - 3
+    assert rows(spark.read.parquet(silver)) == rows(whole)
+    assert set(before) <= set(rows(whole))
+    assert replay_missing(spark, messages, silver, TRANSACTION_SCHEMA_JSON).count() == 0

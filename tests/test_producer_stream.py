@@ -119,3 +119,15 @@ def test_numbering_continues_an_existing_topic(spark, tmp_path):
     for part in range(12):
         offsets = sorted(r.offset for r in read_topic(spark, topic).where(F.col("partition") == part).collect())
         assert offsets == list(range(len(offsets))) and len(offsets) > 2
+
+
+def test_run_log_adds_up_to_the_reports(spark, sf_small):
+    from ledgerline.plans import offer_jobs
+    log = offer_jobs.producer_run_log(spark, sf_small).collect()
+    offers = spark.read.parquet(f"{sf_small}/payment_offers.parquet")
+    starts = {int(r.offered_at.replace(tzinfo=dt.timezone.utc).timestamp()) // 300 * 300 for r in offers.collect()}
+    assert sorted(int(r.run_start.replace(tzinfo=dt.timezone.utc).timestamp()) for r in log) == sorted(starts)
+    report = offer_jobs.ingest_report(spark, sf_small).first()
+    for column in ("offered", "invalid", "sent", "duplicates_blocked"):
+        assert sum(r[column] for r in log) == report[column]
+    assert all(r.offered == r.invalid + r.sent + r.duplicates_blocked > 0 for r in log)
