@@ -1,6 +1,6 @@
-"""Connected components of a graph whose links lie in a table.
+"""Graphs whose links lie in a table: connected components, and nodes that can go.
 
-Every node repeatedly takes the smallest label among its neighbours, and then
+For components, every node repeatedly takes the smallest label among its neighbours, and then
 the label of its label, so the depth that remains halves with each pass.  All
 state stays in tables; each pass is written to the shared checkpoint folder,
 which keeps plans short and lets a lost executor resume from files.
@@ -38,3 +38,29 @@ def components(links: DataFrame) -> DataFrame:
         labels = moved.select("node", "component")
         if moved.where(F.col("before") != F.col("component")).isEmpty():
             return labels
+
+
+def near_kept(links: DataFrame, order: DataFrame) -> DataFrame:
+    """``node`` of nodes to remove: each is linked to one that stays, and no two that stay are linked.
+
+    ``order`` has the values ``first`` and ``then`` of each linked ``node``.  In
+    each pass, nodes that precede all those linked to them stay, and those
+    linked to them go.  The first pass goes by ``first``; the others go by
+    ``then``, which should be as good as random, so that a long chain needs few
+    passes.
+    """
+    a, b = (order.select(F.col("node").alias(x), F.col("first").alias(f"first_{x}"), F.col("then").alias(f"then_{x}"))
+            for x in "ab")
+    left = materialize(links.select("a", "b").union(links.select("b", "a")).toDF("a", "b").where("a != b")
+                       .join(a, "a").join(b, "b").select(
+        "a", "b", (F.col("first_a") < F.col("first_b")).alias("by_first"),
+        (F.col("then_a") < F.col("then_b")).alias("by_then")), "open-links")
+    gone, by = links.select(F.col("a").alias("node")).limit(0), "by_first"
+    while not left.isEmpty():
+        stay = left.groupBy("a").agg(F.bool_and(by).alias("stays")).where("stays").select("a")
+        go = materialize(left.join(stay, "a", "left_semi").select(F.col("b").alias("node")).distinct(), "near-kept")
+        gone = gone.union(go)
+        for end in "ab":
+            left = left.join(go.withColumnRenamed("node", end), end, "left_anti")
+        left, by = materialize(left.select("a", "b", "by_first", "by_then"), "open-links"), "by_then"
+    return gone

@@ -20,7 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import components
+from ledgerline.llm.components import components, near_kept
+from ledgerline.llm.prefilter import semi_join, split
 from ledgerline.sources.tables import materialize, table_file
 
 #: Most edits between two lines that count as one.
@@ -111,6 +112,23 @@ def within_edits(longer: Column, shorter: Column, edits: int) -> Column:
     return (behind <= edits) & (distance <= edits)
 
 
+def _may_be_near(longer: Column, shorter: Column, edits: int) -> Column:
+    """A cheap test that all lines within ``edits`` of each other pass, and few others.
+
+    Each edit spoils at most one of the pieces that the shorter line is cut
+    into; all others occur in the longer one, at most ``edits`` places away.
+    """
+    pieces = 4 * (edits + 1)
+    size = F.floor(F.length(shorter) / pieces).cast("int")
+
+    def survives(i: int) -> Column:
+        start = size * i + 1
+        part = F.substring(shorter, start, size)
+        return F.contains(F.substring(longer, F.greatest(start - edits, F.lit(1)), size + 2 * edits), part)
+
+    return sum((survives(i).cast("int") for i in range(pieces)), F.lit(0)) >= pieces - edits
+
+
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """Pairs ``a``, ``b`` of ``line_id`` whose lines are within ``edits`` of each other.
 
@@ -122,13 +140,14 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         F.col("by").alias("a"), F.col("line_id").alias("b")).distinct(), "line-candidates")
     # Only lines that have met another are sent to be compared.
     met = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    met = materialize(lines.select("line_id", "line").join(met, "line_id", "left_semi"), "lines-met")
+    met = materialize(semi_join(lines.select("line_id", "line"), met, "line_id"), "lines-met")
     a, b = (met.select(F.col("line_id").alias(x), F.col("line").alias(f"of_{x}")) for x in "ab")
 
     def chars(line: str) -> Column:
         return F.regexp_extract_all(line, F.lit("(?s)."), F.lit(0))
 
-    near = _with(chars("of_a"), lambda x: _with(chars("of_b"), lambda y: within_edits(x, y, edits)))
+    near = _may_be_near(F.col("of_a"), F.col("of_b"), edits) & _with(
+        chars("of_a"), lambda x: _with(chars("of_b"), lambda y: within_edits(x, y, edits)))
     return (pairs.join(a, "a").join(b, "b").where(near)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -145,30 +164,6 @@ def _linked_lines(docs: DataFrame, edits: int, min_chars: int) -> tuple[DataFram
     return lines.select("doc_id", "line", *names), distinct, links
 
 
-def _near_kept(links: DataFrame, lines: DataFrame) -> DataFrame:
-    """``line_id`` of lines to remove: each is linked to one that stays, and no two that stay are linked.
-
-    ``lines`` has the ``first`` place and the names of each linked line.  In
-    each pass, lines that precede all lines linked to them stay, and those
-    linked to them go.  The first pass goes by place; the others go by name,
-    which is as good as random, so that a long chain needs few passes.
-    """
-    a, b = (lines.select(F.col("line_id").alias(x), F.struct("first", "name1", "name2").alias(f"place_{x}"),
-                         F.struct("name1", "name2").alias(f"name_{x}")) for x in "ab")
-    left = materialize(links.select("a", "b").union(links.select("b", "a")).toDF("a", "b").join(a, "a").join(b, "b").select(
-        "a", "b", (F.col("place_a") < F.col("place_b")).alias("by_place"),
-        (F.col("name_a") < F.col("name_b")).alias("by_name")), "open-links")
-    gone, order = links.select(F.col("a").alias("line_id")).limit(0), "by_place"
-    while not left.isEmpty():
-        stay = left.groupBy("a").agg(F.bool_and(order).alias("stays")).where("stays").select("a")
-        go = materialize(left.join(stay, "a", "left_semi").select(F.col("b").alias("line_id")).distinct(), "near-kept-lines")
-        gone = gone.union(go)
-        for end in "ab":
-            left = left.join(go.withColumnRenamed("line_id", end), end, "left_anti")
-        left, order = materialize(left.select("a", "b", "by_place", "by_name"), "open-links"), "by_name"
-    return gone
-
-
 def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """The class of each line of at least ``min_chars`` characters.
 
@@ -207,15 +202,21 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int =
     first = materialize(lines.groupBy(*names).agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")), "first-lines")
     linked = links.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     linked = materialize(distinct.select("line_id", *names).join(linked, "line_id", "left_semi").join(first, names), "linked-lines")
-    gone = linked.join(_near_kept(links, linked), "line_id", "left_semi").select(*names, F.lit(True).alias("gone"))
+    order = linked.select(F.col("line_id").alias("node"), F.struct("first", *names).alias("first"), F.struct(*names).alias("then"))
+    gone = near_kept(links, order).withColumnRenamed("node", "line_id")
+    gone = linked.join(gone, "line_id", "left_semi").select(*names, F.lit(True).alias("gone"))
     again = first.join(gone, names, "left").where("gone OR n > 1")
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("line") == F.col("first.line"))
     again = lines.join(again, names).where(F.col("doc_id").isNotNull() & (F.col("gone").isNotNull() | ~is_first)).groupBy(
         F.col("doc_id").alias("_of")).agg(F.collect_set("line").alias("_lines"))
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i))
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    joined = docs.join(again, F.col("doc_id") == F.col("_of"), "left").withColumn("text", text)
-    return joined.where(F.col("_lines").isNull() | F.col("text").rlike(r"[^\s]")).select(*(f"`{c}`" for c in docs.columns))
+    again = materialize(again, "lines-to-remove")
+    # Texts that lose nothing stay where they are.
+    touched, whole = split(docs, again.withColumnRenamed("_of", "doc_id"), "doc_id")
+    joined = touched.join(again, F.col("doc_id") == F.col("_of"), "left").withColumn("text", text)
+    return whole.union(joined.where(F.col("_lines").isNull() | F.col("text").rlike(r"[^\s]"))
+                       .select(*(f"`{c}`" for c in docs.columns)))
 
 
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:

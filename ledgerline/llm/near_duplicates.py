@@ -31,7 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import text
-from ledgerline.llm.components import components
+from ledgerline.llm.components import components, near_kept
+from ledgerline.llm.prefilter import anti_join, semi_join
 from ledgerline.sources.tables import materialize, table_file
 
 SHINGLE = 5
@@ -143,17 +144,10 @@ def _linked(min_percent: int) -> Column:
     return 100 * F.col("shared") >= min_percent * (F.col("size_a") + F.col("size_b") - F.col("shared"))
 
 
-def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, size: int = SHINGLE,
-                    bands: int | None = None, rows: int = ROWS) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each document.
+def _links(docs: DataFrame, min_percent: int, size: int, bands: int | None, rows: int) -> tuple[DataFrame, DataFrame]:
+    """The sketches of all documents, and links ``a``, ``b`` that join all near duplicates.
 
-    Documents are linked if their shingle sets share at least ``min_percent``
-    of their union; ``component_id`` is the smallest id that links reach, and
-    one document of each component is kept.  A text that is null, empty or
-    without words is linked with nothing.  Rows that repeat an id count as one
-    document with several texts; rows without an id are returned alone, with a
-    null component, and kept.  Only ``doc_id`` and ``text`` are read.  Without
-    ``bands``, there are as many as ``min_percent`` needs.
+    Within a component, only links that are needed to hold it together are sure to be there.
     """
     known = materialize(_sketches(docs, size, bands or enough_bands(min_percent, rows), rows), "document-sketches")
     found = known.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -168,8 +162,8 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, size: int =
     weight = in_band.groupBy("node").agg(F.sum("n").alias("weight"))
     in_band = materialize(in_band.drop("n").join(weight, "node"), "weighted-bands")
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(
-        in_band.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = semi_join(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"),
+                      in_band.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
     sets = materialize(_sets(texts, size), "candidate-sets")
     # Of two linked nodes, one has few shingles of its own (see _rest).
     light = 2 * min_percent * F.col("own") <= (100 - min_percent) * (F.col("size") - F.col("own"))
@@ -198,13 +192,56 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, size: int =
     # Rows of one document, and documents of one set, belong together.
     same = (found.join(nodes.drop("bands"), ["n_shingles", "sum", "xor"])
             .where("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
-    final = components(links.union(same))
+    return known, links.union(same)
+
+
+def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, size: int = SHINGLE,
+                    bands: int | None = None, rows: int = ROWS) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each document.
+
+    Documents are linked if their shingle sets share at least ``min_percent``
+    of their union; ``component_id`` is the smallest id that links reach, and
+    one document of each component is kept.  A text that is null, empty or
+    without words is linked with nothing.  Rows that repeat an id count as one
+    document with several texts; rows without an id are returned alone, with a
+    null component, and kept.  Only ``doc_id`` and ``text`` are read.  Without
+    ``bands``, there are as many as ``min_percent`` needs.
+    """
+    known, links = _links(docs, min_percent, size, bands, rows)
+    final = components(links)
     component = F.coalesce(F.col("component"), F.col("doc_id"))
     return known.join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def remove_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, size: int = SHINGLE) -> DataFrame:
+    """``docs`` without those that share ``min_percent`` of their shingles with one that stays.
+
+    A document goes only for one that is itself near, not for one that a chain of
+    further documents leads to.  The one with most links stays first, as an
+    original is nearer to its copies than they are to each other.  Documents of
+    one component that would stay side by side are compared once more, until
+    none are near duplicates.  Rows without an id or without words stay.
+    """
+    links = materialize(_links(docs, min_percent, size, None, ROWS)[1], "document-links")
+    while True:
+        order = (links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node"))
+                 .agg(F.struct(-F.count("*"), "node").alias("first")).withColumn("then", F.xxhash64("node")))
+        gone = materialize(near_kept(links, order), "near-documents").withColumnRenamed("node", "doc_id")
+        stay = components(links).withColumnRenamed("node", "doc_id").join(gone, "doc_id", "left_anti")
+        several = stay.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
+        several = materialize(stay.join(several, "component").select("doc_id"), "staying-documents")
+        if several.isEmpty():
+            break
+        more = materialize(_links(semi_join(docs.select("doc_id", "text"), several, "doc_id"), min_percent, size, None,
+                                  ROWS)[1], "document-links")
+        if more.isEmpty():
+            break
+        links = links.union(more)  # and choose again, so that what goes is near what stays in the end
+    return anti_join(docs, gone, "doc_id")
+
+
 def _own(sets: DataFrame) -> DataFrame:
     """How many shingles of each node no other candidate has."""
     held = sets.select(F.col("doc_id").alias("node"), F.explode("shingles").alias("shingle"))

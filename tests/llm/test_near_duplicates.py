@@ -74,3 +74,27 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(1, i) for i in range(200, 260)] + [(5, 5)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == _reach({x for link in links for x in link}, links)
+
+
+def test_removed_documents_are_near_one_that_stays(spark):
+    # Made up: each text shares nearly all shingles with the next; the ends of the chain share none.
+    words = [f"w{i}" for i in range(400)]
+    chain = {i: " ".join(words[i * 10:i * 10 + 160]) for i in range(25)}
+    copies = {100 + i: chain[0] if i % 2 else f"start{i} " + chain[0] for i in range(12)}
+    others = {200: None, 201: "", 202: "a text of its own with a few words more"}
+    texts = chain | copies | others
+
+    def shared(a, b):
+        sets = [{tuple(x.split()[i:i + 5]) for i in range(len(x.split()) - 4)} for x in (texts[a], texts[b])]
+        return 100 * len(sets[0] & sets[1]) >= 85 * len(sets[0] | sets[1])
+
+    docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()] + [(None, chain[0], 1)], "doc_id long, text string, node int")
+    left = near.remove_near_duplicates(docs)
+    assert left.columns == docs.columns
+    left = [r.doc_id for r in left.collect()]
+    assert None in left and set(others) <= set(left)
+    staying = [i for i in left if i is not None and i not in others]
+    assert 5 < len(staying) < 20
+    for i in set(texts) - set(others):
+        alike = [j for j in staying if j != i and shared(i, j)]
+        assert (not alike) if i in staying else alike, i
