@@ -28,9 +28,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicates(docs, COPY_PERCENT).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without those that are near duplicates of one that stays."""
+    return near_duplicates.remove_near_duplicates(docs, COPY_PERCENT)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
