@@ -186,11 +186,16 @@ def disguised(text: str) -> dict[str, list[Span]]:
 
 
 def detect(text: str | None) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
-    """Undisguised finds, and further ones that overlap none of their kind."""
+    """Undisguised finds, and further ones.
+
+    Of those that overlap an undisguised one of their kind, only longer ones
+    that cover it whole are added: with one look-alike letter in an address,
+    the plain find is just the part behind that letter.
+    """
     text = text or ""
     base, more = find(text), {}
     for kind, spans in disguised(text).items():
-        more[kind] = [(a, b) for a, b in spans if all(b <= x or y <= a for x, y in base[kind])]
+        more[kind] = [(a, b) for a, b in spans if all(b <= x or y <= a or a <= x < y <= b for x, y in base[kind])]
     return base, more
 
 

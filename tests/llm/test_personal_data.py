@@ -69,6 +69,17 @@ def test_a_single_disguise_is_enough():
         assert [(k, text[a:b]) for k, spans in more.items() for a, b in spans] == [(kind, source)], (text, more)
 
 
+def test_one_look_alike_letter_anywhere_hides_no_part():
+    looks = dict(zip("aeopcyx", "аеорсух"))  # Cyrillic letters
+    address = "joey.pax@example.com"
+    for i, c in enumerate(address):
+        if c in looks:
+            text = f"write to {address[:i]}{looks[c]}{address[i + 1:]} today"
+            base, more = pii.detect(text)
+            assert (9, 9 + len(address)) in more["email"], text
+            assert base["email"] == [m for m in _plain(text)["email"]]
+
+
 def test_fast_search_skips_no_match():
     rng = random.Random(4)
     parts = ["one", "5", "+", "plus", " ", " ", " ", "  ", ", ", "-", ".", " dot ", "[.]", " ( dot ) ", " at ", "@", " @ ", "{at}", "\n", "jane", "de", "12"]
