@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import utc_date
+from ledgerline.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, floor_div, utc_date
 from ledgerline.operators.sketches import exact_percentiles
 
 #: Offsets of one block, as a power of two; a task compares the offsets of a block.
@@ -67,3 +67,20 @@ def late_rows(landed: DataFrame, allowance_seconds: int = 3600) -> DataFrame:
     lags = exact_percentiles(rows, "of", "lag", (99,))
     return lags.join(late, "of").select(
         "of.landed_date", "of.currency", F.col("n").alias("landed_rows"), "late_rows", F.col("p99").alias("lag_p99_us"))
+
+
+def volume_revisions(landed: DataFrame, refresh_hour: int = 17) -> DataFrame:
+    """What each daily gold refresh reported per event date and currency, where rows were new.
+
+    A refresh runs at ``refresh_hour`` UTC and covers all rows landed by then.
+    Rows are first summed per refresh, so the running totals go over at most one
+    row per refresh, date and currency.
+    """
+    start = refresh_hour * MICROS_PER_HOUR
+    refresh = -floor_div(-(F.unix_micros("landed_at") - start), MICROS_PER_DAY) * MICROS_PER_DAY + start
+    new = landed.groupBy(F.timestamp_micros(refresh).alias("refresh_at"), utc_date("event_timestamp").alias("event_date"),
+                         "currency").agg(F.count("*").alias("added_rows"), F.sum("amount").alias("volume"),
+                                         F.count("transaction_id").alias("ids"))
+    so_far = Window.partitionBy("event_date", "currency").orderBy("refresh_at").rowsBetween(Window.unboundedPreceding, 0)
+    return new.select("refresh_at", "event_date", "currency", "added_rows", F.sum("volume").over(so_far).alias("total_volume"),
+                      F.sum("ids").over(so_far).alias("total_count"))

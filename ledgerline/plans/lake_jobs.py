@@ -51,6 +51,19 @@ SELECT 'currency_stats', ['currency', 'total_volume', 'total_count'],
 """
 
 
+GOLD_REVISIONS_SQL = """
+WITH new AS (
+    SELECT make_timestamptz(CAST(ceil((epoch_us(landed_at) - 61200000000) / 86400000000.0) AS BIGINT) * 86400000000
+                            + 61200000000) AS refresh_at,
+           DATE '1970-01-01' + CAST(floor(epoch_us(event_timestamp) / 86400000000.0) AS INTEGER) AS event_date,
+           currency, count(*) AS added_rows, sum(amount) AS volume, count(transaction_id) AS ids
+    FROM landed_transactions GROUP BY 1, 2, 3)
+SELECT refresh_at, event_date, currency, added_rows, sum(volume) OVER w AS total_volume,
+       CAST(sum(ids) OVER w AS BIGINT) AS total_count
+FROM new WINDOW w AS (PARTITION BY event_date, currency ORDER BY refresh_at ROWS UNBOUNDED PRECEDING)
+"""
+
+
 def silver_refine(spark: SparkSession, tables: str) -> DataFrame:
     """Refine the topic's messages into a new lake's silver table, then rerun idle."""
     lake = stages.Lake(scratch_dir(spark, "silver-refine"))
@@ -156,6 +169,11 @@ def late_row_report(spark: SparkSession, tables: str) -> DataFrame:
     return landings.late_rows(read_table(spark, table_file(tables, "landed_transactions")))
 
 
+def gold_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Figures per event date and currency as each daily gold refresh reported them."""
+    return landings.volume_revisions(read_table(spark, table_file(tables, "landed_transactions")))
+
+
 def undecodable_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Refine the topic's messages into silver and return those sent to quarantine instead."""
     lake = stages.Lake(scratch_dir(spark, "quarantine"))

@@ -8,10 +8,12 @@ test suite compares the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.columns import MICROS_PER_DAY
-from ledgerline.operators import dedup, profiles, sequences, sketches, summaries
+from ledgerline.operators import charges, dedup, profiles, sequences, sketches, summaries
 from ledgerline.sources.tables import read_table, table_file
 
 SILVER_TABLE = "refined_transactions"
@@ -391,3 +393,35 @@ def customer_running_total(spark: SparkSession, tables: str) -> DataFrame:
 def customer_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Activity sessions per customer, split at gaps over 30 minutes."""
     return sequences.sessions(load_silver(spark, tables), SESSION_GAP_MICROS)
+
+
+# -------------------------------------------------------------- conversion
+
+#: Rates into US dollars, each valid from its date until the currency's next one.
+USD_RATES: tuple[charges.Rate, ...] = (
+    ("USD", dt.date(2025, 10, 1), 1.0),
+    ("EUR", dt.date(2025, 10, 1), 1.17),
+    ("EUR", dt.date(2025, 11, 1), 1.16),
+    ("EUR", dt.date(2025, 12, 1), 1.18),
+    ("TRY", dt.date(2025, 10, 1), 0.024),
+    ("TRY", dt.date(2025, 11, 15), 0.0235),
+)
+
+CUSTOMER_SPENDING_CONVERTED_SQL = """
+WITH rates(code, valid_from, rate) AS (VALUES
+        ('USD', DATE '2025-10-01', 1.0::DOUBLE), ('EUR', DATE '2025-10-01', 1.17), ('EUR', DATE '2025-11-01', 1.16),
+        ('EUR', DATE '2025-12-01', 1.18), ('TRY', DATE '2025-10-01', 0.024), ('TRY', DATE '2025-11-15', 0.0235)),
+     paid AS (SELECT customer_id, amount, trim(translate(currency, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')) AS code,
+                     DATE '1970-01-01' + CAST(floor(epoch_us(event_timestamp) / 86400000000.0) AS INTEGER) AS paid_on
+              FROM refined_transactions)
+SELECT customer_id, sum(amount * rate) AS total_usd, count(amount * rate) AS converted_count,
+       count(amount) - count(amount * rate) AS unconverted_count
+FROM paid ASOF LEFT JOIN rates ON paid.code = rates.code AND paid.paid_on >= rates.valid_from
+GROUP BY customer_id
+"""
+
+
+def customer_spending_converted(spark: SparkSession, tables: str,
+                                rates: tuple[charges.Rate, ...] = USD_RATES) -> DataFrame:
+    """Spending per customer in US dollars, at the rate of each payment's day."""
+    return charges.spending_converted(load_silver(spark, tables), rates, "total_usd")
