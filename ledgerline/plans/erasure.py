@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import records
 from ledgerline.plans import lake as stages
-from ledgerline.plans.lake import ADOPTED, ENDED, KEPT, STREAMED, Lake
+from ledgerline.plans.lake import ADOPTED, KEPT, Lake
 from ledgerline.schemas import ENVELOPE_COLUMNS, SILVER
-from ledgerline.sources.tables import children, committed_versions, make_folder, next_version
+from ledgerline.sources.tables import children, committed_versions
 from ledgerline.sources.topic import Topic
 
 
@@ -31,26 +31,16 @@ def _without(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _rewrite_bronze(spark: SparkSession, lake: Lake, schema_json: str, customers: DataFrame) -> tuple[int, int]:
     bronze = stages.read_bronze(spark, lake)
-    generation = next_version(spark, lake.bronze_rewritten, prefix="g")
-    base = f"{lake.bronze_rewritten}/{generation}"
     decoded = records.decode_records(bronze, schema_json, keep=ENVELOPE_COLUMNS)
     stay = _without(decoded.withColumn("customer_id", F.col("record.customer_id")), customers)
     before, after = bronze.count(), stay.count()
     if before == after:
         return before, after  # nothing to erase: the table stays as it is
-    stay.select(*ENVELOPE_COLUMNS).write.format(lake.fmt).save(f"{base}/{KEPT}")
-    ended = bronze.groupBy("topic", "partition").agg(F.max("offset").alias("ended_at"))
-    earlier = stages.bronze_generation(spark, lake)
-    if earlier:  # the last messages of a partition may have been erased before
-        ended = (ended.union(spark.read.parquet(f"{lake.bronze_rewritten}/{earlier}/{ENDED}").select(*ended.columns))
-                 .groupBy("topic", "partition").agg(F.max("ended_at").alias("ended_at")))
-    ended.coalesce(1).write.parquet(f"{base}/{ENDED}")
-    make_folder(spark, f"{base}/{STREAMED}")
-    stages.commit_generation(spark, lake.bronze_rewritten, generation)
+    stages.rewrite_bronze(spark, lake, stay)
     return before, after
 
 
-def _rewrite_silver(spark: SparkSession, lake: Lake, customers: DataFrame) -> tuple[int, int]:
+def _rewrite_silver(spark: SparkSession, lake: Lake, schema_json: str, customers: DataFrame) -> tuple[int, int]:
     silver = stages.read_silver(spark, lake)
     before, after = silver.count(), _without(silver, customers).count()
     if before == after:
@@ -63,6 +53,7 @@ def _rewrite_silver(spark: SparkSession, lake: Lake, customers: DataFrame) -> tu
     for part, frames in parts.items():
         for rows in frames:
             rows.write.mode("append").format(lake.fmt).save(f"{lake.silver_root}/{generation}/{part}")
+    stages.mark_refined(spark, lake, schema_json, generation)  # bronze may not have changed
     stages.commit_generation(spark, lake.silver_root, generation)
     return before, after
 
@@ -79,7 +70,7 @@ def erase_customers(spark: SparkSession, topic: Topic, lake: Lake, schema_json:
     stages.refine_silver(spark, lake, schema_json)
     stages.quarantine_undecodable(spark, lake, schema_json)
     counts = {"bronze": _rewrite_bronze(spark, lake, schema_json, customers),
-              "silver": _rewrite_silver(spark, lake, customers)}
+              "silver": _rewrite_silver(spark, lake, schema_json, customers)}
     stages.refresh_gold(stages.read_silver(spark, lake), lake)
     return spark.createDataFrame(
         [(name, before, before - after, after) for name, (before, after) in counts.items()],
@@ -89,7 +80,8 @@ def erase_customers(spark: SparkSession, topic: Topic, lake: Lake, schema_json:
 def superseded(spark: SparkSession, lake: Lake) -> list[str]:
     """Folders of a lake that hold only earlier versions of its tables.
 
-    To finish an erasure, delete them once no query reads them any more.
+    To finish an erasure, delete them once no query reads them any more.  After a
+    compaction, first run the stages that read bronze.
     """
     folders = []
     for root in (lake.bronze_rewritten, lake.silver_root, lake.gold_customer, lake.gold_currency):

@@ -3,9 +3,10 @@
 Layout under one root (any Hadoop file system URI)::
 
     bronze/transactions            raw envelopes, appended by a file-sink stream
-    bronze/rewritten/<gen>         bronze since rows were erased from it: ``kept``
-                                   rows, where each topic partition had ``ended``,
-                                   and ``streamed`` ones that landed since
+    bronze/rewritten/<gen>         bronze since it was rewritten: ``kept`` rows,
+                                   where each topic partition had ``ended``, and
+                                   ``streamed`` ones that landed since; marked as
+                                   ``compacted`` if no rows were erased
     silver/transactions/<gen>      typed rows: ``streamed...`` appended by a file-sink
                                    stream (one part per generation of bronze),
                                    ``kept`` ones refined before a rewrite,
@@ -43,6 +44,7 @@ from ledgerline.sources.tables import (
     _fs,
     children,
     committed_versions,
+    make_folder,
     materialize,
     next_version,
     path_exists,
@@ -57,6 +59,7 @@ STREAMED = "streamed"
 ADOPTED = "adopted"
 KEPT = "kept"
 ENDED = "ended"
+COMPACTED = "compacted"
 QUARANTINE = T.StructType([*[ENVELOPE[c] for c in ("topic", "partition", "offset", "value")],
                            T.StructField("reason", T.StringType())])
 CURRENCY_TABLE = "currency_stats"
@@ -114,7 +117,7 @@ def commit_generation(spark: SparkSession, root: str, generation: str) -> None:
 # ---------------------------------------------------------------- bronze
 
 def bronze_generation(spark: SparkSession, lake: Lake) -> str | None:
-    """The current generation of bronze; None until rows have been erased from it."""
+    """The current generation of bronze; None until it is first rewritten."""
     versions = committed_versions(spark, lake.bronze_rewritten)
     return versions[-1] if versions else None
 
@@ -143,7 +146,7 @@ def read_bronze(spark: SparkSession, lake: Lake, streaming: bool = False,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Bronze rows; as a stream, only those appended since the reader's checkpoint.
 
-    A stream starts behind the rows that an erasure has kept: they were refined before.
+    A stream starts behind the rows that a rewrite has kept.
     """
     generation = bronze_generation(spark, lake)
     landed = _landing_folder(lake, generation)
@@ -158,6 +161,57 @@ def _kept_bronze(spark: SparkSession, lake: Lake) -> DataFrame | None:
     return read_part(spark, lake, f"{lake.bronze_rewritten}/{generation}/{KEPT}", ENVELOPE) if generation else None
 
 
+def rewrite_bronze(spark: SparkSession, lake: Lake, rows: DataFrame, compacted: bool = False) -> None:
+    """Replace what bronze holds by ``rows``; later landings go on behind its last messages.
+
+    Readers see the old table until the new one is complete.
+    """
+    generation, earlier = next_version(spark, lake.bronze_rewritten, prefix="g"), bronze_generation(spark, lake)
+    base = f"{lake.bronze_rewritten}/{generation}"
+    rows.select(*ENVELOPE_COLUMNS).write.format(lake.fmt).save(f"{base}/{KEPT}")
+    ended = read_bronze(spark, lake).groupBy("topic", "partition").agg(F.max("offset").alias("ended_at"))
+    if earlier:  # the last messages of a partition may have been erased before
+        ended = (ended.union(spark.read.parquet(f"{lake.bronze_rewritten}/{earlier}/{ENDED}").select(*ended.columns))
+                 .groupBy("topic", "partition").agg(F.max("ended_at").alias("ended_at")))
+    ended.coalesce(1).write.parquet(f"{base}/{ENDED}")
+    for folder in (STREAMED, COMPACTED) if compacted else (STREAMED,):
+        make_folder(spark, f"{base}/{folder}")
+    commit_generation(spark, lake.bronze_rewritten, generation)
+
+
+def compact_bronze(spark: SparkSession, topic: Topic, lake: Lake, file_bytes: int = 256 << 20) -> None:
+    """Merge the files of bronze into ones of about ``file_bytes``, without a shuffle.
+
+    First lands what is new in the topic.  Stages that read bronze as a stream
+    keep their progress: each first finishes the files that it had not read when
+    they were merged, then goes on with what lands afterwards.  So the old files
+    must stay until all stages have run again.
+    """
+    land_bronze(spark, topic, lake)
+    generation = bronze_generation(spark, lake)
+    fs, folder = _fs(spark, f"{lake.bronze_rewritten}/{generation}" if generation else lake.bronze)
+    files = -(-fs.getContentSummary(folder).getLength() // file_bytes)
+    rewrite_bronze(spark, lake, read_bronze(spark, lake).coalesce(max(1, files)), compacted=True)
+
+
+def _suffix(generation: str | None) -> str:
+    return f"-{generation}" if generation else ""
+
+
+def _unread_landings(spark: SparkSession, lake: Lake, stage: str) -> list[str | None]:
+    """Generations of bronze whose landings a stage still has to read, oldest first.
+
+    These are the one that it read last and all later ones.  Erased rows are never
+    read again: an erasure runs the stages itself before it rewrites bronze.
+    """
+    generations = [None, *committed_versions(spark, lake.bronze_rewritten)]
+    first = len(generations) - 1
+    while (first and not path_exists(spark, lake.checkpoint(f"{stage}{_suffix(generations[first])}"))
+           and COMPACTED in children(spark, f"{lake.bronze_rewritten}/{generations[first]}")):
+        first -= 1
+    return generations[first:]
+
+
 # ---------------------------------------------------------------- silver
 
 def new_generation(spark: SparkSession, lake: Lake) -> str:
@@ -172,18 +226,31 @@ def silver_generation(spark: SparkSession, lake: Lake) -> str | None:
 
 def _silver_part(spark: SparkSession, lake: Lake) -> str:
     """The part of silver that the stream over the current generation of bronze appends to."""
-    of_bronze = bronze_generation(spark, lake)
-    return f"{STREAMED}-{of_bronze}" if of_bronze else STREAMED
+    return f"{STREAMED}{_suffix(bronze_generation(spark, lake))}"
+
+
+def _run_over_bronze(spark: SparkSession, lake: Lake, stage: str, target: str, refine, landings: list[str | None],
+                     max_batches: int | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Append what ``refine`` makes of unread landings to a table, a part for each generation of bronze.
+
+    ``max_batches`` bounds the work on the last of them; earlier ones are finished.
+    """
+    for of_bronze in landings:
+        stream = read_part(spark, lake, _landing_folder(lake, of_bronze), ENVELOPE, True, max_files_per_trigger)
+        run_to_table(refine(stream), f"{target}/{STREAMED}{_suffix(of_bronze)}", lake.checkpoint(f"{stage}{_suffix(of_bronze)}"),
+                     lake.fmt, max_batches=max_batches if of_bronze == landings[-1] else None)
+
+
+def _refine_into(spark: SparkSession, lake: Lake, schema_json: str, generation: str, landings: list[str | None],
+                 **limits: int | None) -> None:
+    _run_over_bronze(spark, lake, f"silver/{generation}", f"{lake.silver_root}/{generation}",
+                     lambda stream: records.refine(stream, schema_json), landings, **limits)
 
 
-def _refine_into(spark: SparkSession, lake: Lake, schema_json: str, generation: str, skip: bool = False,
-                 max_batches: int | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Bring a silver generation up to date with bronze; ``skip`` marks the rows as read without adding them."""
-    stream = records.refine(read_bronze(spark, lake, streaming=True,
-                                        max_files_per_trigger=max_files_per_trigger), schema_json)
-    part = _silver_part(spark, lake)
-    run_to_table(stream.where(F.lit(False)) if skip else stream, f"{lake.silver_root}/{generation}/{part}",
-                 lake.checkpoint(f"silver/{generation}{part.removeprefix(STREAMED)}"), lake.fmt, max_batches=max_batches)
+def mark_refined(spark: SparkSession, lake: Lake, schema_json: str, generation: str) -> None:
+    """Note that a silver generation covers what bronze holds by now."""
+    _run_over_bronze(spark, lake, f"silver/{generation}", f"{lake.silver_root}/{generation}",
+                     lambda stream: records.refine(stream, schema_json).where(F.lit(False)), [bronze_generation(spark, lake)])
 
 
 def refine_silver(spark: SparkSession, lake: Lake, schema_json: str,
@@ -198,8 +265,8 @@ def refine_silver(spark: SparkSession, lake: Lake, schema_json: str,
     fresh = generation is None
     if fresh:
         generation = new_generation(spark, lake)
-    _refine_into(spark, lake, schema_json, generation, max_batches=max_batches,
-                 max_files_per_trigger=max_files_per_trigger)
+    _refine_into(spark, lake, schema_json, generation, _unread_landings(spark, lake, f"silver/{generation}"),
+                 max_batches=max_batches, max_files_per_trigger=max_files_per_trigger)
     if fresh:
         commit_generation(spark, lake.silver_root, generation)
     return generation
@@ -222,7 +289,8 @@ def rebuild_silver(spark: SparkSession, lake: Lake, schema_json: str,
     kept = _kept_bronze(spark, lake)
     if kept is not None:
         records.refine(kept, schema_json).write.format(lake.fmt).save(f"{lake.silver_root}/{generation}/{KEPT}")
-    _refine_into(spark, lake, schema_json, generation, max_files_per_trigger=max_files_per_trigger)
+    _refine_into(spark, lake, schema_json, generation, [bronze_generation(spark, lake)],
+                 max_files_per_trigger=max_files_per_trigger)
     commit_generation(spark, lake.silver_root, generation)
     return generation
 
@@ -235,10 +303,8 @@ def quarantine_undecodable(spark: SparkSession, lake: Lake, schema_json: str,
     each undecodable message exactly once alongside the silver stream.
     """
     parse_record_schema(schema_json)
-    stream = records.quarantine_reasons(read_bronze(spark, lake, streaming=True), schema_json)
-    of_bronze = _silver_part(spark, lake).removeprefix(STREAMED)
-    run_to_table(stream, f"{lake.quarantine}/{STREAMED}{of_bronze}", lake.checkpoint(f"quarantine{of_bronze}"), lake.fmt,
-                 max_batches=max_batches)
+    _run_over_bronze(spark, lake, "quarantine", lake.quarantine, lambda stream: records.quarantine_reasons(stream, schema_json),
+                     _unread_landings(spark, lake, "quarantine"), max_batches=max_batches)
 
 
 def read_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -259,7 +325,7 @@ def adopt_silver(spark: SparkSession, lake: Lake, existing: DataFrame, schema_js
     existing.select(*SILVER_COLUMNS).write.mode("errorifexists").format(lake.fmt) \
         .save(f"{lake.silver_root}/{generation}/{ADOPTED}")
     if schema_json:
-        _refine_into(spark, lake, schema_json, generation, skip=True)
+        mark_refined(spark, lake, schema_json, generation)
     commit_generation(spark, lake.silver_root, generation)
     return generation
 
