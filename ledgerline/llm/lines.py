@@ -7,6 +7,10 @@ segments of lines that are up to ``k`` characters shorter, at the few places
 where a match can matter.  Lines that meet are verified by a banded,
 bit-parallel edit distance.
 
+Where many different lines share a segment, as variants of one common line do,
+these lines are cut into finer pieces, and two of them meet only if all pieces
+agree but those that the edits spoil.
+
 Equal lines are one entry from the start, so a line that a third of all
 documents hold costs no more than any other.  All work is done by DataFrame
 operations.
@@ -16,12 +20,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components, near_kept
-from ledgerline.llm.prefilter import semi_join, split
+from ledgerline.llm.prefilter import anti_join, semi_join, split
 from ledgerline.sources.tables import materialize, table_file
 
 #: Most edits between two lines that count as one.
@@ -29,14 +34,16 @@ EDITS = 2
 #: Shorter lines are too common to say anything about their origin, and a few
 #: edits make another line of them: they are alike only if they are equal.
 MIN_CHARS = 20
+#: Lines that share a segment with more others than this are cut into finer pieces.
+CROWD = 8
 
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
+def _segment(length: Column, i: int | Column, segments: int) -> tuple[Column, Column]:
     """First character (from 1) and size of segment ``i`` (from 0) of a line."""
-    size, longer = F.floor(length / (edits + 1)), length % (edits + 1)
-    extra = F.greatest(F.lit(i) - (edits + 1 - longer), F.lit(0))  # the last segments are longer
+    size, longer = F.floor(length / segments), length % segments
+    extra = F.greatest(F.lit(i) - (segments - longer), F.lit(0))  # the last segments are longer
     return ((size * i + extra + 1).cast("int"),
-            (size + F.when(F.lit(i) >= edits + 1 - longer, 1).otherwise(0)).cast("int"))
+            (size + F.when(F.lit(i) >= segments - longer, 1).otherwise(0)).cast("int"))
 
 
 def _key(length: Column, i: int, part: Column) -> Column:
@@ -47,7 +54,7 @@ def index_keys(line: Column, length: Column, edits: int) -> Column:
     """The keys under which a line is found."""
     keys = []
     for i in range(edits + 1):
-        start, size = _segment(length, i, edits)
+        start, size = _segment(length, i, edits + 1)
         keys.append(_key(length, i, F.substring(line, start, size)))
     return F.array(*keys)
 
@@ -62,12 +69,62 @@ def probe_keys(line: Column, length: Column, edits: int) -> Column:
     for shorter in range(edits + 1):
         other = length - shorter
         for i in range(edits + 1):
-            start, size = _segment(other, i, edits)
+            start, size = _segment(other, i, edits + 1)
             low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
             keys += [_key(other, i, F.substring(line, start + move, size)) for move in range(low, high + 1)]
     return F.array_distinct(F.array(*keys))
 
 
+def _spoiled(pieces: int, edits: int, shorter: int, moved: bool) -> list[list[int]]:
+    """All ways in which ``edits`` can spoil pieces of a line ``shorter`` than another.
+
+    Each edit spoils one piece and may move those behind it, so that piece ``i``
+    lies ``m`` places further on in the other line: cell ``(m + edits) * pieces + i``.
+    A way lists the cells of the whole pieces, then those of the spoiled ones
+    that move nothing, each filled up with -1.  Without ``moved``, nothing moves.
+    """
+    ways = []
+    for n in range(1, edits + 1):
+        for spoiled, moves in product(combinations(range(pieces), n), product(range(-edits, edits + 1), repeat=n)):
+            if sum(moves) != shorter or sum(max(abs(m), 1) for m in moves) > edits or (any(moves) and not moved):
+                continue
+            by, at, whole, lost = dict(zip(spoiled, moves)), 0, [], []
+            for i in range(pieces):
+                cell = (at + edits) * pieces + i
+                if i not in by:
+                    whole.append(cell)
+                elif by[i] == 0:
+                    lost.append(cell)
+                at += by.get(i, 0)
+            ways.append(whole + [-1] * (pieces - 1 - len(whole)) + lost + [-1] * (edits - len(lost)))
+    return ways
+
+
+def _finer_keys(lines: DataFrame, edits: int, moved: bool) -> DataFrame:
+    """``line_id``, ``key`` and ``lost``: each line under all its pieces but the spoiled ones, in every way.
+
+    With ``moved`` these are the keys that find lines up to ``edits`` characters
+    shorter, otherwise those under which a line is found.
+    """
+    pieces = 4 * (edits + 1)
+    ways = [_spoiled(pieces, edits, shorter, moved) for shorter in range(edits + 1 if moved else 1)]
+    ways = F.expr(str(ways).replace("[", "array(").replace("]", ")"))
+    other = F.col("length") - F.col("shorter")
+
+    def cell(at: Column) -> Column:
+        start, size = _segment(other, at % pieces, pieces)
+        move = F.floor(at / pieces).cast("int") - edits
+        return F.xxhash64(at % pieces, other.cast("int"), F.substring("line", start + move, size))
+
+    cells = F.transform(F.sequence(F.lit(0), F.lit((2 * edits + 1) * pieces - 1)), cell)
+    return (lines.select("line_id", "line", "length", F.posexplode(ways).alias("shorter", "ways"))
+            .select("line_id", cells.alias("cells"), F.explode("ways").alias("way"))
+            .select("line_id",
+                    reduce(Column.bitwiseXOR, (F.coalesce(F.get("cells", F.get("way", F.lit(i))), F.lit(0).cast("bigint"))
+                                               for i in range(pieces - 1))).alias("key"),
+                    F.array(*(F.get("cells", F.get("way", F.lit(pieces - 1 + i))) for i in range(edits))).alias("lost")))
+
+
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once."""
     return F.element_at(F.transform(F.array(value), use), 1)
@@ -136,8 +193,16 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """
     index = lines.select("line_id", F.explode(index_keys(F.col("line"), F.col("length"), edits)).alias("key"))
     probes = lines.select(F.col("line_id").alias("by"), F.explode(probe_keys(F.col("line"), F.col("length"), edits)).alias("key"))
-    pairs = materialize(probes.join(index, "key").where("by != line_id").select(
-        F.col("by").alias("a"), F.col("line_id").alias("b")).distinct(), "line-candidates")
+    crowded = materialize(index.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "crowded-segments")
+    # A crowded segment has one entry without a line, which tells who must look closer.
+    index = anti_join(index, crowded, "key").union(crowded.select(F.lit(None).cast("bigint"), "key"))
+    found = materialize(probes.join(index, "key").where("line_id IS NULL OR by != line_id").select("by", "line_id").distinct(), "lines-found")
+    closer = found.where("line_id IS NULL").select(F.col("by").alias("line_id"))
+    closer = materialize(semi_join(lines.select("line_id", "line", "length"), closer, "line_id"), "crowded-lines")
+    # A piece that is called spoiled but is equal in both lines: they meet under another key too.
+    finer = (_finer_keys(closer, edits, True).toDF("by", "key", "lost_by").join(_finer_keys(closer, edits, False), "key")
+             .where(F.col("by") != F.col("line_id")).where(~F.coalesce(F.arrays_overlap("lost_by", "lost"), F.lit(False))))
+    pairs = materialize(found.where("line_id IS NOT NULL").union(finer.select("by", "line_id")).toDF("a", "b").distinct(), "line-candidates")
     # Only lines that have met another are sent to be compared.
     met = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     met = materialize(semi_join(lines.select("line_id", "line"), met, "line_id"), "lines-met")
