@@ -118,7 +118,9 @@ def _finer_keys(lines: DataFrame, edits: int, moved: bool) -> DataFrame:
 
     cells = F.transform(F.sequence(F.lit(0), F.lit((2 * edits + 1) * pieces - 1)), cell)
     return (lines.select("line_id", "line", "length", F.posexplode(ways).alias("shorter", "ways"))
-            .select("line_id", cells.alias("cells"), F.explode("ways").alias("way"))
+            # Apart from the explode, so that the cells are hashed once a line and not once a way.
+            .select("line_id", cells.alias("cells"), "ways")
+            .select("line_id", "cells", F.explode("ways").alias("way"))
             .select("line_id",
                     reduce(Column.bitwiseXOR, (F.coalesce(F.get("cells", F.get("way", F.lit(i))), F.lit(0).cast("bigint"))
                                                for i in range(pieces - 1))).alias("key"),
