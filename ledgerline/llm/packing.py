@@ -28,6 +28,8 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 #: About how many pieces of one length are ranked together.
 BUCKET_ROWS = 10_000
+#: Texts are encoded in slices of about this many bytes, as their words take many times that.
+ENCODED_BYTES = 512 << 10
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -40,7 +42,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, wit
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text.slices(batches):
+        for batch in text.slices(batches, limit=ENCODED_BYTES):
             rows = []
             encoded = encoder(tokenizer).encode(batch.column("text").to_pylist())
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):

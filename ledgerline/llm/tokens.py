@@ -14,8 +14,9 @@ from functools import cache
 import numpy as np
 import tiktoken
 
-#: Pieces remembered per task process, about 200 bytes each.
-MAX_KNOWN = 1_000_000
+#: Pieces remembered per task process, about 200 bytes each.  Most repeats are of
+#: few pieces, so remembering more costs memory in every process and saves no time.
+MAX_KNOWN = 50_000
 
 #: How these vocabularies split a text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ import pytest
 
 from ledgerline.llm import packing
 from ledgerline.llm.bin_packing import best_fit, fix_dominating
-from ledgerline.llm.tokens import encoder
+from ledgerline.llm.tokens import Encoder, encoder
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,17 @@ def test_ids_equal_those_of_the_tokenizer(vocabulary):
         assert encoder(vocabulary).encode(TEXTS) == [_ids(tokenizer, t) for t in TEXTS]
 
 
+def test_remembered_pieces_stay_few(vocabulary):
+    texts = [" ".join(f"w{i}x{k}" for i in range(10_000)) for k in range(20)]
+    coder = Encoder(vocabulary)
+    tracemalloc.start()
+    for text in texts:
+        assert len(coder.encode([text])[0]) > 40_000
+    grown = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert grown < 15 << 20
+
+
 def _fewest(lengths, capacity):
     """Fewest bins by trying every place for every item."""
     best = len(lengths)
