@@ -4,12 +4,11 @@ If two lines are within ``k`` edits and one is cut into ``k + 1`` segments, at
 least one segment survives unchanged in the other, and not far from its place.
 So every line is indexed under its segments and its length, and probes the
 segments of lines that are up to ``k`` characters shorter, at the few places
-where a match can matter.  Lines that meet are verified by a banded,
-bit-parallel edit distance.
+where a match can matter.  Lines that meet are verified by their edit distance.
 
 Where many different lines share a segment, as variants of one common line do,
-these lines are cut into finer pieces, and two of them meet only if all pieces
-agree but those that the edits spoil.
+these lines are cut into finer pieces, and two of them meet only if two pieces
+agree and a few bits about the characters of the whole lines nearly do.
 
 Equal lines are one entry from the start, so a line that a third of all
 documents hold costs no more than any other.  All work is done by DataFrame
@@ -18,7 +17,6 @@ operations.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from itertools import combinations, product
 
@@ -36,6 +34,8 @@ EDITS = 2
 MIN_CHARS = 20
 #: Lines that share a segment with more others than this are cut into finer pieces.
 CROWD = 8
+#: Such lines are compared only if they hold nearly the same runs of this many characters.
+GRAMS = (1, 2, 3)
 
 
 def _segment(length: Column, i: int | Column, segments: int) -> tuple[Column, Column]:
@@ -75,100 +75,52 @@ def probe_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def _spoiled(pieces: int, edits: int, shorter: int, moved: bool) -> list[list[int]]:
-    """All ways in which ``edits`` can spoil pieces of a line ``shorter`` than another.
+def _whole_pieces(edits: int, shorter: int) -> list[tuple[tuple[int, int], ...]]:
+    """All ways in which ``edits`` can leave two pieces of a line whole that is ``shorter`` than another.
 
-    Each edit spoils one piece and may move those behind it, so that piece ``i``
-    lies ``m`` places further on in the other line: cell ``(m + edits) * pieces + i``.
-    A way lists the cells of the whole pieces, then those of the spoiled ones
-    that move nothing, each filled up with -1.  Without ``moved``, nothing moves.
+    Each edit spoils one of ``edits + 2`` pieces and may move those behind it by
+    one place.  A way lists both whole pieces, and how much further on each lies
+    in the other line.  Where fewer pieces are spoiled, several ways apply.
     """
-    ways = []
-    for n in range(1, edits + 1):
-        for spoiled, moves in product(combinations(range(pieces), n), product(range(-edits, edits + 1), repeat=n)):
-            if sum(moves) != shorter or sum(max(abs(m), 1) for m in moves) > edits or (any(moves) and not moved):
-                continue
-            by, at, whole, lost = dict(zip(spoiled, moves)), 0, [], []
-            for i in range(pieces):
-                cell = (at + edits) * pieces + i
-                if i not in by:
-                    whole.append(cell)
-                elif by[i] == 0:
-                    lost.append(cell)
-                at += by.get(i, 0)
-            ways.append(whole + [-1] * (pieces - 1 - len(whole)) + lost + [-1] * (edits - len(lost)))
-    return ways
-
-
-def _finer_keys(lines: DataFrame, edits: int, moved: bool) -> DataFrame:
-    """``line_id``, ``key`` and ``lost``: each line under all its pieces but the spoiled ones, in every way.
-
-    With ``moved`` these are the keys that find lines up to ``edits`` characters
-    shorter, otherwise those under which a line is found.
-    """
-    pieces = 4 * (edits + 1)
-    ways = [_spoiled(pieces, edits, shorter, moved) for shorter in range(edits + 1 if moved else 1)]
-    ways = F.expr(str(ways).replace("[", "array(").replace("]", ")"))
-    other = F.col("length") - F.col("shorter")
-
-    def cell(at: Column) -> Column:
-        start, size = _segment(other, at % pieces, pieces)
-        move = F.floor(at / pieces).cast("int") - edits
-        return F.xxhash64(at % pieces, other.cast("int"), F.substring("line", start + move, size))
-
-    cells = F.transform(F.sequence(F.lit(0), F.lit((2 * edits + 1) * pieces - 1)), cell)
-    return (lines.select("line_id", "line", "length", F.posexplode(ways).alias("shorter", "ways"))
-            # Apart from the explode, so that the cells are hashed once a line and not once a way.
-            .select("line_id", cells.alias("cells"), "ways")
-            .select("line_id", "cells", F.explode("ways").alias("way"))
-            .select("line_id",
-                    reduce(Column.bitwiseXOR, (F.coalesce(F.get("cells", F.get("way", F.lit(i))), F.lit(0).cast("bigint"))
-                                               for i in range(pieces - 1))).alias("key"),
-                    F.array(*(F.get("cells", F.get("way", F.lit(pieces - 1 + i))) for i in range(edits))).alias("lost")))
-
-
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def within_edits(longer: Column, shorter: Column, edits: int) -> Column:
-    """Whether two lines, given as arrays of characters, are within ``edits``.
-
-    Goes along the shorter line.  Of the longer one only the characters at most
-    ``edits`` places away are compared; each is one bit, and additions on the
-    bits update all differences between neighbouring cells at once.  The
-    distance is followed on the diagonal that ends in the last cell.
-    """
-    width = 2 * edits + 1
-    mask = (1 << width) - 1
-    n = F.size(shorter)
-    behind = F.size(longer) - n
+    ways = set()
+    for spoiled, moves in product(combinations(range(edits + 2), edits), product((-1, 0, 1), repeat=edits)):
+        if sum(moves) == shorter:
+            ways.add(tuple((i, sum(move for at, move in zip(spoiled, moves) if at < i))
+                           for i in range(edits + 2) if i not in spoiled))
+    return sorted(ways)
 
-    def step(state: Column, j: Column) -> Column:
-        char = F.element_at(shorter, j)
-        # The band starts `edits` places before `j`; outside the line nothing is equal.
-        same = reduce(Column.bitwiseOR, (
-            F.when(F.get(longer, j - 1 - edits + k) == char, 1 << k).otherwise(0) for k in range(width)))
 
-        def cells(same: Column) -> Column:
-            up = state["up"]
-            return ((same.bitwiseAND(up) + up).bitwiseXOR(up)).bitwiseOR(same).bitwiseOR(state["down"]).bitwiseAND(F.lit(mask))
+def finer_keys(line: Column, length: Column, edits: int, probe: bool) -> Column:
+    """Keys of two pieces each: those under which a line is found, or with ``probe`` those that find shorter ones."""
+    keys = []
+    for shorter in range(edits + 1 if probe else 1):
+        other = length - shorter
+        for way in _whole_pieces(edits, shorter):
+            if probe or not any(move for _, move in way):
+                parts = [(F.lit(i), F.substring(line, start + move, size))
+                         for i, move in way for start, size in [_segment(other, i, edits + 2)]]
+                keys.append(F.xxhash64(other.cast("int"), *(x for part in parts for x in part)))
+    return F.array_distinct(F.array(*keys))
 
-        def moved(flat: Column) -> Column:
-            right = state["down"].bitwiseOR(F.bitwise_not(flat.bitwiseOR(state["up"])).bitwiseAND(F.lit(mask)))
-            next_flat = F.shiftright(flat, 1)
-            up = flat.bitwiseAND(state["up"]).bitwiseOR(F.bitwise_not(next_flat.bitwiseOR(right)).bitwiseAND(F.lit(mask)))
-            on_diagonal = F.element_at(F.array(*(F.shiftright(flat, edits + k).bitwiseAND(F.lit(1)) for k in range(edits + 1))),
-                                       F.least(behind, F.lit(edits)) + 1)
-            return F.struct(up.alias("up"), right.bitwiseAND(next_flat).alias("down"),
-                            (state["distance"] + 1 - on_diagonal).alias("distance"))
 
-        return _with(_with(same, cells), moved)
+def odd_grams(line: Column, size: int) -> Column:
+    """64 bits, each telling whether the runs of ``size`` characters that share it are odd in number.
 
-    start = F.struct(F.lit(mask & ~((1 << edits) - 1)).alias("up"), F.lit(0).alias("down"), behind.alias("distance"))
-    distance = F.when(n == 0, behind).otherwise(F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), start, step)["distance"])
-    return (behind <= edits) & (distance <= edits)
+    An edit removes and adds at most ``size`` runs each, so it changes at most
+    ``2 * size`` bits, whatever the length of the line.
+    """
+    def flip(bits: Column, run: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(run), F.lit(64)).cast("int")))
+
+    return F.aggregate(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{size}}}))."), F.lit(1)), F.lit(0).cast("bigint"), flip)
+
+
+def within_edits(a: Column, b: Column, edits: int) -> Column:
+    """Whether two lines, given as strings or arrays of characters, are within ``edits``.
+
+    Only the cells near the diagonal are computed.
+    """
+    return F.levenshtein(F.concat_ws("", a), F.concat_ws("", b), edits) >= 0
 
 
 def _may_be_near(longer: Column, shorter: Column, edits: int) -> Column:
@@ -201,20 +153,19 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     found = materialize(probes.join(index, "key").where("line_id IS NULL OR by != line_id").select("by", "line_id").distinct(), "lines-found")
     closer = found.where("line_id IS NULL").select(F.col("by").alias("line_id"))
     closer = materialize(semi_join(lines.select("line_id", "line", "length"), closer, "line_id"), "crowded-lines")
-    # A piece that is called spoiled but is equal in both lines: they meet under another key too.
-    finer = (_finer_keys(closer, edits, True).toDF("by", "key", "lost_by").join(_finer_keys(closer, edits, False), "key")
-             .where(F.col("by") != F.col("line_id")).where(~F.coalesce(F.arrays_overlap("lost_by", "lost"), F.lit(False))))
+    by, of = (closer.select(F.col("line_id").alias(name), *(odd_grams(F.col("line"), n).alias(f"{name}_{n}") for n in GRAMS),
+                            F.explode(finer_keys(F.col("line"), F.col("length"), edits, probe)).alias("key"))
+              for name, probe in (("by", True), ("line_id", False)))
+    alike = reduce(Column.__and__, (
+        F.bit_count(by[f"by_{n}"].bitwiseXOR(of[f"line_id_{n}"])) <= 2 * n * edits for n in GRAMS))
+    finer = by.join(of, (by["key"] == of["key"]) & (by["by"] != of["line_id"]) & alike)
     pairs = materialize(found.where("line_id IS NOT NULL").union(finer.select("by", "line_id")).toDF("a", "b").distinct(), "line-candidates")
     # Only lines that have met another are sent to be compared.
     met = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     met = materialize(semi_join(lines.select("line_id", "line"), met, "line_id"), "lines-met")
     a, b = (met.select(F.col("line_id").alias(x), F.col("line").alias(f"of_{x}")) for x in "ab")
 
-    def chars(line: str) -> Column:
-        return F.regexp_extract_all(line, F.lit("(?s)."), F.lit(0))
-
-    near = _may_be_near(F.col("of_a"), F.col("of_b"), edits) & _with(
-        chars("of_a"), lambda x: _with(chars("of_b"), lambda y: within_edits(x, y, edits)))
+    near = _may_be_near(F.col("of_a"), F.col("of_b"), edits) & within_edits(F.col("of_a"), F.col("of_b"), edits)
     return (pairs.join(a, "a").join(b, "b").where(near)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
