@@ -50,20 +50,27 @@ def _key(length: Column, i: int, part: Column) -> Column:
     return F.xxhash64(F.lit(i), length.cast("int"), part)
 
 
-def index_keys(line: Column, length: Column, edits: int) -> Column:
-    """The keys under which a line is found."""
+def _cut(chars: Column, start: Column, size: Column) -> Column:
+    """Part of a line in UTF-32, where a character is found without reading those before it."""
+    return F.substring(chars, 4 * start - 3, 4 * size)
+
+
+def index_keys(chars: Column, length: Column, edits: int) -> Column:
+    """The keys under which a line, given in UTF-32, is found."""
     keys = []
     for i in range(edits + 1):
         start, size = _segment(length, i, edits + 1)
-        keys.append(_key(length, i, F.substring(line, start, size)))
+        keys.append(_key(length, i, _cut(chars, start, size)))
     return F.array(*keys)
 
 
-def probe_keys(line: Column, length: Column, edits: int) -> Column:
+def probe_keys(chars: Column, length: Column, edits: int) -> Column:
     """The keys under which a line finds those up to ``edits`` characters shorter.
 
     Before segment ``i`` at most ``i`` edits matter, as with more of them a
-    later segment matches too, and behind it at most ``edits - i``.
+    later segment matches too, and behind it at most ``edits - i``.  Of two
+    lines of equal length each probes the other.  Up to three edits between them
+    move text in one direction only, so one of the two finds it further on.
     """
     keys = []
     for shorter in range(edits + 1):
@@ -71,7 +78,9 @@ def probe_keys(line: Column, length: Column, edits: int) -> Column:
         for i in range(edits + 1):
             start, size = _segment(other, i, edits + 1)
             low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
-            keys += [_key(other, i, F.substring(line, start + move, size)) for move in range(low, high + 1)]
+            if shorter == 0 and edits <= 3:
+                low = 0
+            keys += [_key(other, i, _cut(chars, start + move, size)) for move in range(low, high + 1)]
     return F.array_distinct(F.array(*keys))
 
 
@@ -145,8 +154,9 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 
     Needs distinct lines with their ``length``, none shorter than ``edits + 1``.
     """
-    index = lines.select("line_id", F.explode(index_keys(F.col("line"), F.col("length"), edits)).alias("key"))
-    probes = lines.select(F.col("line_id").alias("by"), F.explode(probe_keys(F.col("line"), F.col("length"), edits)).alias("key"))
+    coded = lines.select("line_id", "length", F.encode("line", "UTF-32").alias("chars"))
+    index = coded.select("line_id", F.explode(index_keys(F.col("chars"), F.col("length"), edits)).alias("key"))
+    probes = coded.select(F.col("line_id").alias("by"), F.explode(probe_keys(F.col("chars"), F.col("length"), edits)).alias("key"))
     crowded = materialize(index.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "crowded-segments")
     # A crowded segment has one entry without a line, which tells who must look closer.
     index = anti_join(index, crowded, "key").union(crowded.select(F.lit(None).cast("bigint"), "key"))
