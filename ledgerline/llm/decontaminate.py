@@ -70,15 +70,24 @@ def build_index(items: list[tuple[int | None, str | None]], size: int = WINDOW)
     return index
 
 
-def _occurrences(index: Index, t: text.Texts, w: text.Words, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+def _upper_bits(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - 20)
+
+
+def _seen(index: Index) -> np.ndarray:
+    """Which upper bits any hash of the index has."""
+    seen = np.zeros(1 << 20, bool)
+    seen[_upper_bits(index.hashes)] = True
+    return seen
+
+
+def _occurrences(index: Index, seen: np.ndarray, t: text.Texts, w: text.Words,
+                 hashes: np.ndarray) -> Iterator[tuple[int, int]]:
     """Verified pairs of first word and window of the index."""
     starts = text.windows(w.first, index.size)
     probes = text.window_hash(hashes, starts, index.size)
     # Most probes fail on their upper bits, which index a small table.
-    shift = np.uint64(64 - 20)
-    seen = np.zeros(1 << 20, bool)
-    seen[index.hashes >> shift] = True
-    maybe = np.flatnonzero(seen[probes >> shift])
+    maybe = np.flatnonzero(seen[_upper_bits(probes)])
     left = np.searchsorted(index.hashes, probes[maybe], side="left")
     right = np.searchsorted(index.hashes, probes[maybe], side="right")
     for k in np.flatnonzero(right > left):
@@ -89,14 +98,14 @@ def _occurrences(index: Index, t: text.Texts, w: text.Words, hashes: np.ndarray)
                 yield start, j
 
 
-def _scan_batch(batch: pa.RecordBatch, blocks: list[Index]) -> tuple[list, list, list]:
+def _scan_batch(batch: pa.RecordBatch, blocks: list[tuple[Index, np.ndarray]]) -> tuple[list, list, list]:
     t = text.texts(batch.column("text"))
     w = text.words(t, text.LETTERS)
     hashes = text.word_hash(t, w, text.LETTERS)
     hit = np.zeros(len(hashes), bool)
     items: dict[int, set[int]] = {}
-    for index in blocks:
-        for start, j in _occurrences(index, t, w, hashes):
+    for index, seen in blocks:
+        for start, j in _occurrences(index, seen, t, w, hashes):
             hit[start:start + index.size] = True
             row = int(np.searchsorted(w.first, start, side="right")) - 1
             items.setdefault(row, set()).update(index.items[j])
@@ -121,8 +130,9 @@ def scan(docs: DataFrame, index: Broadcast, carry: list[str]) -> DataFrame:
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text.slices(batches):
-            n_words, hits, items = _scan_batch(batch, index.value)
+        blocks = [(x, _seen(x)) for x in index.value]
+        for batch in text.slices(batches, limit=text.SHORT_SLICE_BYTES):
+            n_words, hits, items = _scan_batch(batch, blocks)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in carry), pa.array(n_words, pa.int64()),
                  pa.array(hits, spans), pa.array(items, pa.list_(pa.int64()))], names=[*carry, *FOUND])

@@ -101,7 +101,9 @@ def _sketches(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.slices(batches):
-            sets = list(shingles(batch.column("text"), size))
+            # Words take much memory, so they are read a few texts at a time; sketches take time for each call.
+            parts = text.slices(iter([batch]), limit=text.SHORT_SLICE_BYTES)
+            sets = [s for part in parts for s in shingles(part.column("text"), size)]
             values = sketch(sets, bands * rows).reshape(len(sets), bands, rows)
             mixed = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(sets), bands)).copy()
             for r in range(rows):
@@ -124,7 +126,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     """The full shingle set of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text.slices(batches):
+        for batch in text.slices(batches, limit=text.SHORT_SLICE_BYTES):
             sets = [s.view(np.int64) for s in shingles(batch.column("text"), size)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])

@@ -104,7 +104,7 @@ def measure(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     schema = T.StructType([*fields, *(T.StructField(c, T.LongType()) for c in COUNTS)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text.slices(batches):
+        for batch in text.slices(batches, limit=text.SHORT_SLICE_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in carry), *(pa.array(x, pa.int64()) for x in _counts(batch))],
                 names=[*carry, *COUNTS])

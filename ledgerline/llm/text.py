@@ -22,6 +22,10 @@ import pyarrow.compute as pc
 #: Texts are handled in slices of about this many bytes, which bounds the
 #: working memory of a task; a longer text forms a slice of its own.
 SLICE_BYTES = 2 << 20
+#: The same for operators that handle each text by itself and so gain nothing
+#: from more texts at once.  The kernels take tens of bytes for each byte of
+#: text, and a task process keeps what it once took.
+SHORT_SLICE_BYTES = 256 << 10
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 ^ 0b110  # odd, and 3 modulo 8
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
